@@ -8,9 +8,12 @@ folder under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stopwise.operators import cleaning, paths, pruning
-from stopwise.sources.tables import read_checkin_log, read_venues
+from stopwise.operators import cleaning, graph, paths, pruning
+from stopwise.session import scratch_path
+from stopwise.sources import graph_store, tsv
+from stopwise.sources.tables import read_checkin_log, read_table, read_venues
 
 # ---------------------------------------------------------------- inputs
 
@@ -193,3 +196,173 @@ def pruned_longest_day_span(spark: SparkSession, data_dir: str) -> DataFrame:
 def pruned_daily_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.daily_round_trips(pruned_stops(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------- files
+
+
+def loaded_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-ins parsed from the lines of cleaned check-in files."""
+    return tsv.load_checkin_lines(read_table(spark, data_dir, "checkin_lines")).rows
+
+
+def loaded_venues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Venues parsed from the lines of the venue file."""
+    return tsv.load_venue_lines(read_table(spark, data_dir, "venue_lines")).rows
+
+
+def load_cleaned_checkin_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loaded_checkins(spark, data_dir)
+
+
+def checkin_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the cleaned check-in files that do not parse, with the reason."""
+    return tsv.load_checkin_lines(read_table(spark, data_dir, "checkin_lines")).quarantine
+
+
+def load_venue_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loaded_venues(spark, data_dir)
+
+
+def checkin_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the loaded check-ins as tab-separated files and read them back strictly."""
+    target = scratch_path(spark, "checkin-files")
+    tsv.write_checkins_tsv(loaded_checkins(spark, data_dir), target)
+    return tsv.read_checkins_tsv(spark, target)
+
+
+def prune_checkin_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prune the raw table and write the cleaned trajectories as tab-separated files.
+
+    Returns the rows read back from the written files.
+    """
+    target = scratch_path(spark, "pruned")
+    tsv.write_checkins_tsv(pruned_stops(spark, data_dir), target)
+    return tsv.read_checkins_tsv(spark, target)
+
+
+def file_sequence_starts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    stops_ = cleaning.enrich(loaded_checkins(spark, data_dir), loaded_venues(spark, data_dir))
+    return paths.sequence_starts_by_user(stops_)
+
+
+# ---------------------------------------------------------------- graph
+
+
+def assign_venue_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.dense_number(read_venues(spark, data_dir), "venue_id")
+
+
+def build_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.build_vertices(stops(spark, data_dir), read_venues(spark, data_dir))
+
+
+def stop_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.stop_vertices(stops(spark, data_dir)).select("id", "user_id", "day", "tpos")
+
+
+def step_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.step_edges(stops(spark, data_dir))
+
+
+def venue_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    venues = read_venues(spark, data_dir)
+    return graph.venue_edges(stops(spark, data_dir), graph.dense_number(venues, "venue_id"))
+
+
+def hierarchy_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.hierarchy_edges(read_venues(spark, data_dir))
+
+
+def build_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.build_edges(stops(spark, data_dir), read_venues(spark, data_dir))
+
+
+def built_graph(spark: SparkSession, data_dir: str) -> graph.Graph:
+    return graph.build_graph(stops(spark, data_dir), read_venues(spark, data_dir))
+
+
+def motif_home_station_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.motif_sequence_starts(built_graph(spark, data_dir))
+
+
+def motif_airport_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.motif_cattype_visits(built_graph(spark, data_dir))
+
+
+def graph_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the built graph as label-partitioned Parquet and read the vertices back."""
+    prefix = scratch_path(spark, "graph")
+    graph_store.write_graph(built_graph(spark, data_dir), prefix)
+    return graph_store.read_graph(spark, prefix).vertices
+
+
+def populate_graph_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the graph from the check-in and venue files, store it, return its vertices."""
+    built = graph.build_graph(loaded_checkins(spark, data_dir), loaded_venues(spark, data_dir))
+    prefix = scratch_path(spark, "graph")
+    graph_store.write_graph(built, prefix)
+    return graph_store.read_graph(spark, prefix).vertices
+
+
+def export_graph_bulk_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write bulk-load files of the graph built from the files; report rows per file set."""
+    built = graph.build_graph(loaded_checkins(spark, data_dir), loaded_venues(spark, data_dir))
+    target = scratch_path(spark, "bulk")
+    written = graph_store.export_property_graph(built, target)
+    counts = [
+        spark.read.csv(written[label], header=True).select(F.lit("node").alias("kind"), F.lit(label).alias("name"))
+        for label in graph_store.NODE_PROPERTIES
+    ]
+    rels = spark.read.csv(written["relationships"], header=True).select(
+        F.lit("relationship").alias("kind"), F.col("type").cast("string").alias("name")
+    )
+    union = counts[0]
+    for frame in counts[1:] + [rels]:
+        union = union.unionByName(frame)
+    return union.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def exported_graph(spark: SparkSession, data_dir: str) -> graph.Graph:
+    return graph_store.import_property_graph(
+        read_table(spark, data_dir, "graph_nodes"), read_table(spark, data_dir, "graph_edges")
+    )
+
+
+def import_graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalise the graph database export, store it as Parquet, return the vertices."""
+    prefix = scratch_path(spark, "imported")
+    graph_store.write_graph(exported_graph(spark, data_dir), prefix)
+    return graph_store.read_graph(spark, prefix).vertices
+
+
+def dangling_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_store.dangling_edges(read_table(spark, data_dir, "graph_nodes"), read_table(spark, data_dir, "graph_edges"))
+
+
+def graph_pattern_starts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.motif_sequence_starts(exported_graph(spark, data_dir))
+
+
+def graph_same_day_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.graph_same_day_pairs(exported_graph(spark, data_dir))
+
+
+def graph_daily_round_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.graph_daily_round_trips(exported_graph(spark, data_dir))
+
+
+def graph_longest_day_span_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.graph_longest_day_span(graph_store.import_vertices(read_table(spark, data_dir, "graph_nodes")))
+
+
+def graph_trajectory_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.graph_trajectory_length(graph_store.import_vertices(read_table(spark, data_dir, "graph_nodes")))
+
+
+def graph_airport_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.motif_cattype_visits(exported_graph(spark, data_dir))
+
+
+def home_to_airport_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.next_hops(enriched_stops(spark, data_dir))
