@@ -195,6 +195,17 @@ def build_graph(checkins: DataFrame, venues: DataFrame) -> Graph:
     return Graph(build_vertices(checkins, venues, numbering), build_edges(checkins, venues, numbering))
 
 
+def materialize(graph: Graph) -> Graph:
+    """Checkpoint both frames so pattern joins read the graph instead of rebuilding it.
+
+    A multi-node pattern scans the vertices and edges many times; reading a
+    checkpoint in the session's shared checkpoint folder replaces rebuilding
+    the graph from check-ins for each pattern vertex.
+    """
+    checkpoint_dir(graph.vertices.sparkSession)
+    return Graph(graph.vertices.checkpoint(eager=True), graph.edges.checkpoint(eager=True))
+
+
 def vertices_by_label(graph: Graph, label: str = STOP) -> DataFrame:
     return graph.vertices.where(F.col("label") == label)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.operators.sequence import RUN_KEY, position_within, with_runs
@@ -107,19 +107,15 @@ def same_day_best_path(
     first origin before the first destination.  Extending a candidate to the
     run's end keeps it a candidate and makes it greater, so only suffixes are
     compared.  Order: element by element in binary string order, null above
-    every string, a proper prefix smaller.  Only runs holding both cattypes
-    are collected.
+    every string, a proper prefix smaller.  Each run is gathered once; runs
+    lacking either cattype are dropped before any suffix is built.
     """
     runs = with_runs(stops, day_key)
-    wanted = runs.groupBy(*RUN_KEY).agg(
-        F.max(F.col("cattype") == origin).alias("_o"), F.max(F.col("cattype") == destination).alias("_d")
-    )
-    wanted = wanted.where(F.col("_o") & F.col("_d")).select(*RUN_KEY)
     arrays = (
-        runs.join(wanted, RUN_KEY, "left_semi")
-        .groupBy(*RUN_KEY)
+        runs.groupBy(*RUN_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("tpos", "cattype"))).alias("_a"))
-        .select(*RUN_KEY, F.transform("_a", lambda x: x["cattype"]).alias("_v"))
+        .select("user_id", "dkey", F.transform("_a", lambda x: x["cattype"]).alias("_v"))
+        .where((F.array_position("_v", origin) > 0) & (F.array_position("_v", destination) > 0))
     )
     suffixes = arrays.select(
         "user_id", "dkey", "_v", F.explode(F.sequence(F.lit(1), F.size("_v"))).alias("_i")
@@ -157,31 +153,28 @@ def daily_round_trips(located: DataFrame) -> DataFrame:
 def closed_paths(stops: DataFrame, day_key: str = "day_of_month") -> DataFrame:
     """Longest run pieces per (user, start time) that end at their first venue.
 
-    From any start the longest piece is the run's suffix, so lengths and end
-    venues come from one aggregate per run; venue arrays are built only for
-    runs that produce an answer.
+    From any start the longest piece is the run's suffix, so each run is
+    gathered once and every stop yields one candidate: its suffix length and,
+    only when the suffix closes on its first venue, the venue path.  Stops
+    with equal times share a group, so the longest per (user_id, start_ts) is
+    kept with a window over those small groups.
     """
     runs = with_runs(stops, day_key)
-    ends = runs.groupBy(*RUN_KEY).agg(F.max(F.struct("tpos", "venue_id")).alias("_e"))
-    pieces = (
-        runs.join(ends, RUN_KEY)
-        .withColumn("_len", F.col("_e.tpos") - F.col("tpos") + 1)
-        .where(F.col("_len") >= 2)
-        .select(*RUN_KEY, "ts", "tpos", "venue_id", "_len", F.col("_e.venue_id").alias("_last"))
-    )
-    longest = keep_max(pieces, ["user_id", "ts"], "_len")
-    closed = longest.where(F.col("venue_id").isNotNull() & (F.col("venue_id") == F.col("_last")))
-    arrays = (
-        runs.join(closed.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
-        .groupBy(*RUN_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("tpos", "venue_id"))).alias("_a"))
+    arrays = runs.groupBy(*RUN_KEY).agg(F.sort_array(F.collect_list(F.struct("tpos", "ts", "venue_id"))).alias("_a"))
+    elems = arrays.select("user_id", "_a", F.posexplode("_a").alias("_i", "_s")).withColumn(
+        "_len", F.size("_a") - F.col("_i")
     )
-    out = closed.join(arrays, RUN_KEY)
-    offset = F.col("tpos") - F.col("_a")[0]["tpos"] + 1
-    return out.select(
+    last = F.element_at("_a", -1)["venue_id"]
+    closes = F.col("_s.venue_id").isNotNull() & (F.col("_s.venue_id") == last)
+    candidates = elems.where(F.col("_len") >= 2).select(
         "user_id",
-        F.col("ts").alias("start_ts"),
-        F.transform(F.slice("_a", offset, F.col("_len")), lambda x: x["venue_id"]).alias("path"),
+        F.col("_s.ts").alias("start_ts"),
+        "_len",
+        F.when(closes, F.transform(F.slice("_a", F.col("_i") + 1, F.col("_len")), lambda x: x["venue_id"])).alias("path"),
+    )
+    longest = candidates.withColumn("_best", F.max("_len").over(Window.partitionBy("user_id", "start_ts")))
+    return longest.where((F.col("_len") == F.col("_best")) & F.col("path").isNotNull()).select(
+        "user_id", "start_ts", "path"
     )
 
 

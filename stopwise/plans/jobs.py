@@ -279,7 +279,8 @@ def build_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def built_graph(spark: SparkSession, data_dir: str) -> graph.Graph:
-    return graph.build_graph(stops(spark, data_dir), read_venues(spark, data_dir))
+    """The graph of cleaned stops and catalog venues, materialised once for repeated matching."""
+    return graph.materialize(graph.build_graph(stops(spark, data_dir), read_venues(spark, data_dir)))
 
 
 def motif_home_station_airport(spark: SparkSession, data_dir: str) -> DataFrame:

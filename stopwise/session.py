@@ -44,6 +44,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "stopw
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    # With few, small shuffle partitions, merging them only removes parallelism.
+    builder = builder.config("spark.sql.adaptive.coalescePartitions.enabled", "false")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

@@ -16,9 +16,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session has cores.
+
+    A table stored as one file with one row group scans as a single task, and
+    everything up to the first shuffle (filters, partial aggregation) then
+    runs on one core.  Large tables have many splits and pass through as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """Read ``<data_dir>/<name>.parquet``, spread over the cores if it scans as too few splits."""
+    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
 
 
 def read_checkin_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +39,8 @@ def read_checkin_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_venue_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "venue_catalog")
+    """The venue catalog as scanned: small, so it is left for joins to broadcast."""
+    return spark.read.parquet(os.path.join(data_dir, "venue_catalog.parquet"))
 
 
 def catalog_venues(catalog: DataFrame) -> DataFrame:
