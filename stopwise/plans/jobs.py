@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.operators import cleaning, graph, paths, pruning
+from stopwise.operators import cleaning, graph, paths, pruning, synth
 from stopwise.session import scratch_path
 from stopwise.sources import graph_store, tsv
 from stopwise.sources.tables import read_checkin_log, read_table, read_venues
@@ -367,3 +367,11 @@ def graph_airport_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_to_airport_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.next_hops(enriched_stops(spark, data_dir))
+
+
+# ---------------------------------------------------------------- generation
+
+
+def generate_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A month of synthetic check-ins for 1,000 users over the catalog's venues (seed 42)."""
+    return synth.generate_checkins(read_venues(spark, data_dir))
