@@ -218,6 +218,22 @@ def trajectory_length(log: DataFrame, position: str = "tpos") -> DataFrame:
     )
 
 
+def venue_transitions(stops: DataFrame) -> DataFrame:
+    """How often users move from one venue straight to another.
+
+    Pairs each stop with the user's next stop by tpos (gaps allowed, across
+    days) through an equi-join on dense positions, then counts moves and
+    distinct users per (from_venue, to_venue); stops at null venues are left
+    out of the pairs they would form.
+    """
+    ranked = position_within(stops.select("user_id", "tpos", "venue_id"), ["user_id"], "tpos", "_pos")
+    nxt = ranked.select("user_id", (F.col("_pos") - 1).alias("_pos"), F.col("venue_id").alias("to_venue"))
+    moves = ranked.join(nxt, ["user_id", "_pos"]).where(F.col("venue_id").isNotNull() & F.col("to_venue").isNotNull())
+    return moves.groupBy(F.col("venue_id").alias("from_venue"), "to_venue").agg(
+        F.count(F.lit(1)).alias("moves"), F.countDistinct("user_id").alias("users")
+    )
+
+
 def visit_counts(stops: DataFrame, cattype: str = "Airport") -> DataFrame:
     """Stops of one cattype per user; users without any are absent."""
     return stops.where(F.col("cattype") == cattype).groupBy("user_id").agg(F.count(F.lit(1)).alias("visits"))
@@ -226,13 +242,14 @@ def visit_counts(stops: DataFrame, cattype: str = "Airport") -> DataFrame:
 def subpaths(
     stops: DataFrame,
     column: str = "cattype",
-    day_key: str = "day_of_month",
+    day_key: str | None = "day_of_month",
     max_len: int | None = None,
 ) -> DataFrame:
     """Every contiguous piece of every run, single stops included.
 
     Returns (user_id, start_ts, start_tpos, length, path) where path lists
-    ``column`` in tpos order with nulls kept.  With ``max_len`` each stop is
+    ``column`` in tpos order with nulls kept.  ``day_key=None`` lets pieces
+    cross days (runs then hold a user's whole gap-free stretches).  With ``max_len`` each stop is
     sent to the ``max_len`` pieces it can start or extend, so groups are
     bounded and no run is ever collected whole; without it each run is
     collected once and its n(n+1)/2 pieces are sliced out.

@@ -17,12 +17,13 @@ changes, and memory stays bounded by one batch whatever a user's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stopwise.functions.geo import DEFAULT_MAX_KMH, EARTH_RADIUS_KM, haversine_km, speed_kmh, whole_hours
+from stopwise.functions.geo import DEFAULT_MAX_KMH, EARTH_RADIUS_KM, exact_hours, haversine_km, speed_kmh, whole_hours
 from stopwise.operators.sequence import position_within, with_neighbour
+from stopwise.session import checkpoint_dir
 
 DECISIONS = T.StructType(
     [
@@ -31,16 +32,32 @@ DECISIONS = T.StructType(
         T.StructField("venue_id", T.StringType()),
         T.StructField("ts", T.TimestampNTZType()),
         T.StructField("old_tpos", T.LongType()),
-        T.StructField("tpos", T.LongType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("_blk", T.LongType()),
         T.StructField("kept", T.BooleanType()),
         T.StructField("reason", T.StringType()),
         T.StructField("anchor_id", T.LongType()),
     ]
 )
 
+# Position values per block of the parallel scan; a user whose positions fit
+# one block is decided in a single pass.
+DEFAULT_BLOCK = 1 << 16
 
-def _make_scan(max_kmh: float, use_whole_hours: bool, keep_first_tpos: bool):
-    """Build the per-partition scan as a self-contained closure for the workers."""
+_ANCHOR_FIELDS = ["id", "venue_id", "ts", "lat", "lon"]
+
+
+def _make_scan(max_kmh: float, use_whole_hours: bool):
+    """Build the per-partition scan as a self-contained closure for the workers.
+
+    Rows arrive sorted by (user_id, _blk, tpos).  At each new block the state
+    is reset to the block's entering anchor (columns ``a_*``, null for none,
+    in which case the block's first stop is kept).  Where speculative
+    decisions are given (``s_kept``, ``s_reason``, ``s_anchor``), the scan
+    stops deciding once it keeps a stop the speculation also kept: from that
+    stop on both runs share their anchor, so the speculation is exact.
+    """
     radius2 = 2.0 * EARTH_RADIUS_KM
     hour_us = 3_600_000_000
 
@@ -50,32 +67,58 @@ def _make_scan(max_kmh: float, use_whole_hours: bool, keep_first_tpos: bool):
         import numpy as np
         import pyarrow as pa
 
-        user = None
+        key = None
+        synced = False
         a_id = a_venue = a_ts = a_lat = a_lon = a_cos = None
-        counter = 0
         for rb in batches:
             n = rb.num_rows
             if n == 0:
                 continue
+            names = rb.schema.names
             users = rb.column("user_id").to_numpy(zero_copy_only=False)
+            blks = rb.column("_blk").to_numpy(zero_copy_only=False)
             ids = rb.column("id").to_numpy(zero_copy_only=False)
-            tposs = rb.column("tpos").to_numpy(zero_copy_only=False)
             venues = rb.column("venue_id").to_pylist()
             ts_us = rb.column("ts").cast(pa.int64()).to_numpy(zero_copy_only=False)
             lat = np.radians(rb.column("lat").to_numpy(zero_copy_only=False).astype(np.float64))
             lon = np.radians(rb.column("lon").to_numpy(zero_copy_only=False).astype(np.float64))
             coslat = np.cos(lat)
-            new_tpos = np.zeros(n, dtype=np.int64)
+            seeded = "a_id" in names
+            if seeded:
+                e_id = rb.column("a_id").to_pylist()
+                e_venue = rb.column("a_venue_id").to_pylist()
+                e_ts = rb.column("a_ts").cast(pa.int64()).to_pylist()
+                e_lat = rb.column("a_lat").to_pylist()
+                e_lon = rb.column("a_lon").to_pylist()
+            speculated = "s_kept" in names
+            if speculated:
+                s_kept = rb.column("s_kept").to_pylist()
+                s_reason = rb.column("s_reason").to_pylist()
+                s_anchor = rb.column("s_anchor").to_pylist()
             kept = np.zeros(n, dtype=bool)
             anchors = np.zeros(n, dtype=np.int64)
             anchor_valid = np.zeros(n, dtype=bool)
             reasons = [None] * n
             for i in range(n):
-                u = users[i]
-                if u != user:
-                    user = u
+                k = (users[i], blks[i])
+                if k != key:
+                    key = k
+                    synced = False
+                    if seeded and e_id[i] is not None:
+                        a_id, a_venue, a_ts = e_id[i], e_venue[i], e_ts[i]
+                        a_lat, a_lon = math.radians(e_lat[i]), math.radians(e_lon[i])
+                        a_cos = math.cos(a_lat)
+                    else:
+                        a_id = None
+                if synced:
+                    kept[i] = s_kept[i]
+                    reasons[i] = s_reason[i]
+                    if s_anchor[i] is not None:
+                        anchors[i] = s_anchor[i]
+                        anchor_valid[i] = True
+                    continue
+                if a_id is None:
                     keep = True
-                    counter = int(tposs[i]) if keep_first_tpos else 1
                 else:
                     anchors[i] = a_id
                     anchor_valid[i] = True
@@ -91,21 +134,19 @@ def _make_scan(max_kmh: float, use_whole_hours: bool, keep_first_tpos: bool):
                         if hours == 0:
                             keep = False
                         else:
-                            s_lat = math.sin((lat[i] - a_lat) / 2.0)
-                            s_lon = math.sin((lon[i] - a_lon) / 2.0)
-                            h = s_lat * s_lat + a_cos * coslat[i] * s_lon * s_lon
-                            h = min(h, 1.0)
+                            s1 = math.sin((lat[i] - a_lat) / 2.0)
+                            s2 = math.sin((lon[i] - a_lon) / 2.0)
+                            h = min(s1 * s1 + a_cos * coslat[i] * s2 * s2, 1.0)
                             km = radius2 * math.atan2(math.sqrt(h), math.sqrt(1.0 - h))
                             keep = (km / hours) < max_kmh
                         if not keep:
                             reasons[i] = "too_fast"
-                    if keep:
-                        counter += 1
                 if keep:
                     kept[i] = True
-                    new_tpos[i] = counter
                     a_id, a_venue, a_ts = int(ids[i]), venues[i], int(ts_us[i])
                     a_lat, a_lon, a_cos = lat[i], lon[i], coslat[i]
+                    if speculated and s_kept[i]:
+                        synced = True
             yield pa.RecordBatch.from_arrays(
                 [
                     rb.column("id"),
@@ -113,7 +154,9 @@ def _make_scan(max_kmh: float, use_whole_hours: bool, keep_first_tpos: bool):
                     rb.column("venue_id"),
                     rb.column("ts"),
                     rb.column("tpos"),
-                    pa.array(new_tpos, mask=~kept),
+                    rb.column("lat"),
+                    rb.column("lon"),
+                    rb.column("_blk"),
                     pa.array(kept),
                     pa.array(reasons, type=pa.string()),
                     pa.array(anchors, mask=~anchor_valid),
@@ -124,18 +167,54 @@ def _make_scan(max_kmh: float, use_whole_hours: bool, keep_first_tpos: bool):
     return scan
 
 
+def _scan(rows: DataFrame, max_kmh: float, whole_hours: bool) -> DataFrame:
+    ordered = rows.repartition("user_id", "_blk").sortWithinPartitions("user_id", "_blk", "tpos")
+    return ordered.mapInArrow(_make_scan(float(max_kmh), bool(whole_hours)), DECISIONS)
+
+
+_ANCHOR_TYPE = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("venue_id", T.StringType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+    ]
+)
+
+
+def _last_kept(decisions: DataFrame) -> DataFrame:
+    """Per (user, block), the last kept stop as an anchor struct."""
+    anchor = F.struct(*[F.col(c) for c in _ANCHOR_FIELDS])
+    return decisions.where("kept").groupBy("user_id", "_blk").agg(F.max_by(anchor, "old_tpos").alias("_last"))
+
+
 def prune_decisions(
     located: DataFrame,
     max_kmh: float = DEFAULT_MAX_KMH,
     whole_hours: bool = True,
-    keep_first_tpos: bool = False,
+    block: int = DEFAULT_BLOCK,
+    max_rounds: int = 4,
 ) -> DataFrame:
     """Keep/drop decision for every located stop, with reason and anchor.
 
     ``located`` is the output of ``cleaning.locate`` (unique (user_id, tpos));
-    null coordinates count as 0.
+    null coordinates count as 0.  Returns id, user_id, venue_id, ts,
+    old_tpos, kept, reason, anchor_id (plus internal columns).
+
+    Each user's stops are cut into blocks of ``block`` positions, and all
+    blocks are scanned in parallel as if their first stop were kept.  A
+    block whose real entering anchor (the last stop kept before it) differs
+    is scanned again from that anchor, reusing the speculative decisions from
+    the first stop both scans keep; this repeats only while some block's last
+    kept stop changes, which for real trajectories is one or two small rounds.
+    Users within one block are decided in the first pass.  Should a user's
+    blocks still disagree after ``max_rounds`` rounds (long stretches that
+    keep nothing), that user is scanned again in one exact sequential pass.
+    Intermediate results are checkpointed to the session's checkpoint folder.
     """
-    prepared = located.select(
+    spark = located.sparkSession
+    rows = located.select(
         "id",
         "user_id",
         "venue_id",
@@ -143,9 +222,64 @@ def prune_decisions(
         "tpos",
         F.coalesce(F.col("lat"), F.lit(0.0)).alias("lat"),
         F.coalesce(F.col("lon"), F.lit(0.0)).alias("lon"),
+        F.floor(F.col("tpos") / F.lit(block)).cast("long").alias("_blk"),
+    )
+    spec = _scan(rows, max_kmh, whole_hours)
+    blocks = rows.select("user_id", "_blk").distinct()
+    if blocks.groupBy("user_id").count().where("count > 1").isEmpty():
+        return spec
+    checkpoint_dir(spark)
+    decided = spec.checkpoint(eager=True)
+    speculative = decided.select(
+        "id", F.col("kept").alias("s_kept"), F.col("reason").alias("s_reason"), F.col("anchor_id").alias("s_anchor")
+    )
+    order = Window.partitionBy("user_id").orderBy("_blk")
+    state = (
+        blocks.withColumn("_first", F.row_number().over(order) == 1)
+        .join(_last_kept(decided), ["user_id", "_blk"], "left")
+        .withColumn("_used", F.lit(None).cast(_ANCHOR_TYPE))
+        .checkpoint(eager=True)
     )
-    ordered = prepared.repartition("user_id").sortWithinPartitions("user_id", "tpos")
-    return ordered.mapInArrow(_make_scan(float(max_kmh), bool(whole_hours), bool(keep_first_tpos)), DECISIONS)
+    for round_no in range(max_rounds + 1):
+        entering = state.withColumn("_enter", F.lag("_last").over(order))
+        todo = (
+            entering.where(~F.col("_first") & ~F.col("_enter").eqNullSafe(F.col("_used")))
+            .select("user_id", "_blk", "_enter")
+            .checkpoint(eager=True)
+        )
+        if todo.isEmpty():
+            return decided
+        if round_no == max_rounds:
+            break
+        redo_rows = (
+            rows.join(todo, ["user_id", "_blk"])
+            .join(speculative, "id")
+            .select(*rows.columns, "s_kept", "s_reason", "s_anchor", *[F.col(f"_enter.{c}").alias(f"a_{c}") for c in _ANCHOR_FIELDS])
+        )
+        redone = _scan(redo_rows, max_kmh, whole_hours).checkpoint(eager=True)
+        decided = (
+            decided.join(todo.select("user_id", "_blk"), ["user_id", "_blk"], "left_anti")
+            .unionByName(redone)
+            .checkpoint(eager=True)
+        )
+        # A redone block that keeps nothing passes its entering anchor on.
+        redone_last = _last_kept(redone).withColumnRenamed("_last", "_new")
+        state = (
+            state.join(todo.withColumn("_redo", F.lit(True)), ["user_id", "_blk"], "left")
+            .join(redone_last, ["user_id", "_blk"], "left")
+            .select(
+                "user_id",
+                "_blk",
+                "_first",
+                F.when(F.col("_redo"), F.coalesce("_new", "_enter")).otherwise(F.col("_last")).alias("_last"),
+                F.when(F.col("_redo"), F.col("_enter")).otherwise(F.col("_used")).alias("_used"),
+            )
+            .checkpoint(eager=True)
+        )
+    unresolved = todo.select("user_id").distinct()
+    whole = rows.join(unresolved, "user_id", "left_semi").withColumn("_blk", F.lit(0).cast("long"))
+    rescanned = _scan(whole, max_kmh, whole_hours)
+    return decided.join(unresolved, "user_id", "left_anti").unionByName(rescanned)
 
 
 def prune_trajectories(
@@ -153,10 +287,18 @@ def prune_trajectories(
     max_kmh: float = DEFAULT_MAX_KMH,
     whole_hours: bool = True,
     keep_first_tpos: bool = False,
+    block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
-    """The kept stops in the ``checkins`` layout, renumbered per user."""
-    decided = prune_decisions(located, max_kmh, whole_hours, keep_first_tpos)
-    return decided.where("kept").select("id", "user_id", "venue_id", "ts", "tpos")
+    """The kept stops in the ``checkins`` layout, renumbered 1, 2, ... per user.
+
+    With ``keep_first_tpos`` each user's first stop keeps its original
+    position while later kept stops still count from 2.
+    """
+    decided = prune_decisions(located, max_kmh, whole_hours, block).where("kept")
+    ranked = position_within(decided.select("id", "user_id", "venue_id", "ts", "old_tpos"), ["user_id"], "old_tpos", "tpos")
+    if keep_first_tpos:
+        ranked = ranked.withColumn("tpos", F.when(F.col("tpos") == 1, F.col("old_tpos")).otherwise(F.col("tpos")))
+    return ranked.select("id", "user_id", "venue_id", "ts", "tpos")
 
 
 def pruning_rejects(
@@ -188,12 +330,13 @@ def pruning_rejects(
     return unknown.unionByName(dropped)
 
 
-def leg_metrics(located: DataFrame) -> DataFrame:
+def leg_metrics(located: DataFrame, whole: bool = True) -> DataFrame:
     """Distance, elapsed hours and speed between each pair of consecutive located stops.
 
     Consecutive is by tpos among located stops, gaps ignored; the previous
     stop is found by an equi-join on dense positions.  Null coordinates
-    count as 0.  Returns (user_id, from_id, to_id, km, hours, kmh).
+    count as 0.  Hours are whole hours truncated toward zero, or exact with
+    ``whole=False``.  Returns (user_id, from_id, to_id, km, hours, kmh).
     """
     pts = located.select(
         "user_id",
@@ -206,7 +349,7 @@ def leg_metrics(located: DataFrame) -> DataFrame:
     ranked = position_within(pts, ["user_id"], "tpos", "_pos")
     pairs = with_neighbour(ranked, ["user_id"], "_pos", ["id", "ts", "lat", "lon"], offset=-1, name="_prev", how="inner")
     km = haversine_km(F.col("_prev.lat"), F.col("_prev.lon"), F.col("lat"), F.col("lon"))
-    hours = whole_hours(F.col("_prev.ts"), F.col("ts"))
+    hours = whole_hours(F.col("_prev.ts"), F.col("ts")) if whole else exact_hours(F.col("_prev.ts"), F.col("ts"))
     return pairs.select(
         "user_id",
         F.col("_prev.id").alias("from_id"),

@@ -113,15 +113,21 @@ def calendar_date(ts: Column) -> Column:
     return F.to_date(ts)
 
 
-DAY_KEYS = {"day_of_month": day_of_month, "date": calendar_date}
+def any_day(ts: Column) -> Column:
+    """One key for every day: runs then break only at position gaps."""
+    return F.lit(0)
 
 
-def with_runs(stops: DataFrame, day_key: str = "day_of_month", block: int = DEFAULT_BLOCK) -> DataFrame:
+DAY_KEYS = {"day_of_month": day_of_month, "date": calendar_date, None: any_day}
+
+
+def with_runs(stops: DataFrame, day_key: str | None = "day_of_month", block: int = DEFAULT_BLOCK) -> DataFrame:
     """Label runs: maximal stretches where tpos rises by exactly 1 and the day stays equal.
 
-    Within one (user, day) group, consecutive positions keep ``tpos - rank``
-    constant, so ``(user_id, dkey, run)`` identifies a run without any
-    per-user window.  ``run_pos`` is the rank inside the (user, day) group.
+    ``day_key`` is ``"day_of_month"`` (1 January equals 1 February),
+    ``"date"`` (the calendar date) or ``None`` (no day limit).  Within one
+    (user, day) group, consecutive positions keep ``tpos - rank`` constant,
+    so ``(user_id, dkey, run)`` identifies a run without any per-user window.
     """
     keyed = stops.withColumn("dkey", DAY_KEYS[day_key](F.col("ts")))
     ranked = position_within(keyed, ["user_id", "dkey"], "tpos", "_rank", block=block)

@@ -134,6 +134,10 @@ def trajectory_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.trajectory_length(read_checkin_log(spark, data_dir))
 
 
+def venue_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.venue_transitions(stops(spark, data_dir))
+
+
 def visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.visit_counts(enriched_stops(spark, data_dir))
 

@@ -95,3 +95,31 @@ def test_prune_ignores_partitioning(spark, small_dir):
     one = sorted(tuple(r) for r in pruning.prune_trajectories(located.coalesce(1)).collect())
     spread = sorted(tuple(r) for r in pruning.prune_trajectories(located.repartition(13)).collect())
     assert base == one == spread
+
+
+@pytest.mark.parametrize("block", [1, 2, 5, 64])
+def test_block_parallel_equals_one_pass(spark, small_dir, block):
+    from stopwise.plans import jobs
+
+    located = jobs.located_stops(spark, small_dir)
+    cols = ["id", "kept", "reason", "anchor_id"]
+    one = sorted(map(tuple, pruning.prune_decisions(located).select(*cols).collect()))
+    blocked = sorted(map(tuple, pruning.prune_decisions(located, block=block).select(*cols).collect()))
+    assert blocked == one
+    assert sorted(map(tuple, pruning.prune_trajectories(located, block=block).collect())) == sorted(
+        map(tuple, pruning.prune_trajectories(located).collect())
+    )
+
+
+def test_block_parallel_on_stuck_and_fast_users(spark, venues):
+    # One user stays at one venue for a long stretch, so blocks keep nothing and
+    # must pass their anchor on; another alternates venues faster than the limit.
+    rows = [(i, 1, "a", dt.datetime(2020, 1, 1) + dt.timedelta(hours=i), i) for i in range(1, 40)]
+    rows += [(100 + i, 2, "ad"[i % 2], dt.datetime(2020, 1, 1) + dt.timedelta(minutes=50 * i), i) for i in range(1, 40)]
+    rows += [(200, 1, "d", dt.datetime(2020, 1, 10), 40)]
+    located = cleaning.locate(spark.createDataFrame(rows, CHECKINS), venues)
+    cols = ["id", "kept", "reason", "anchor_id"]
+    want = sorted(map(tuple, pruning.prune_decisions(located).select(*cols).collect()))
+    for block in [1, 3, 7]:
+        got = sorted(map(tuple, pruning.prune_decisions(located, block=block).select(*cols).collect()))
+        assert got == want
