@@ -38,6 +38,7 @@ DECISIONS = T.StructType(
         T.StructField("kept", T.BooleanType()),
         T.StructField("reason", T.StringType()),
         T.StructField("anchor_id", T.LongType()),
+        T.StructField("_rank", T.LongType()),
     ]
 )
 
@@ -69,6 +70,7 @@ def _make_scan(max_kmh: float, use_whole_hours: bool):
 
         key = None
         synced = False
+        count = shift = 0
         a_id = a_venue = a_ts = a_lat = a_lon = a_cos = None
         for rb in batches:
             n = rb.num_rows
@@ -95,6 +97,8 @@ def _make_scan(max_kmh: float, use_whole_hours: bool):
                 s_kept = rb.column("s_kept").to_pylist()
                 s_reason = rb.column("s_reason").to_pylist()
                 s_anchor = rb.column("s_anchor").to_pylist()
+                s_rank = rb.column("s_rank").to_pylist()
+            ranks = np.zeros(n, dtype=np.int64)
             kept = np.zeros(n, dtype=bool)
             anchors = np.zeros(n, dtype=np.int64)
             anchor_valid = np.zeros(n, dtype=bool)
@@ -104,6 +108,7 @@ def _make_scan(max_kmh: float, use_whole_hours: bool):
                 if k != key:
                     key = k
                     synced = False
+                    count = 0
                     if seeded and e_id[i] is not None:
                         a_id, a_venue, a_ts = e_id[i], e_venue[i], e_ts[i]
                         a_lat, a_lon = math.radians(e_lat[i]), math.radians(e_lon[i])
@@ -116,6 +121,8 @@ def _make_scan(max_kmh: float, use_whole_hours: bool):
                     if s_anchor[i] is not None:
                         anchors[i] = s_anchor[i]
                         anchor_valid[i] = True
+                    if s_kept[i]:
+                        ranks[i] = s_rank[i] + shift
                     continue
                 if a_id is None:
                     keep = True
@@ -143,10 +150,13 @@ def _make_scan(max_kmh: float, use_whole_hours: bool):
                             reasons[i] = "too_fast"
                 if keep:
                     kept[i] = True
+                    count += 1
+                    ranks[i] = count
                     a_id, a_venue, a_ts = int(ids[i]), venues[i], int(ts_us[i])
                     a_lat, a_lon, a_cos = lat[i], lon[i], coslat[i]
                     if speculated and s_kept[i]:
                         synced = True
+                        shift = count - s_rank[i]
             yield pa.RecordBatch.from_arrays(
                 [
                     rb.column("id"),
@@ -160,6 +170,7 @@ def _make_scan(max_kmh: float, use_whole_hours: bool):
                     pa.array(kept),
                     pa.array(reasons, type=pa.string()),
                     pa.array(anchors, mask=~anchor_valid),
+                    pa.array(ranks, mask=~kept),
                 ],
                 names=[f.name for f in DECISIONS.fields],
             )
@@ -196,6 +207,16 @@ def prune_decisions(
     block: int = DEFAULT_BLOCK,
     max_rounds: int = 4,
 ) -> DataFrame:
+    return _decide(located, max_kmh, whole_hours, block, max_rounds)[0]
+
+
+def _decide(
+    located: DataFrame,
+    max_kmh: float,
+    whole_hours: bool,
+    block: int,
+    max_rounds: int,
+) -> tuple[DataFrame, bool]:
     """Keep/drop decision for every located stop, with reason and anchor.
 
     ``located`` is the output of ``cleaning.locate`` (unique (user_id, tpos));
@@ -224,14 +245,17 @@ def prune_decisions(
         F.coalesce(F.col("lon"), F.lit(0.0)).alias("lon"),
         F.floor(F.col("tpos") / F.lit(block)).cast("long").alias("_blk"),
     )
-    spec = _scan(rows, max_kmh, whole_hours)
-    blocks = rows.select("user_id", "_blk").distinct()
-    if blocks.groupBy("user_id").count().where("count > 1").isEmpty():
-        return spec
     checkpoint_dir(spark)
-    decided = spec.checkpoint(eager=True)
+    decided = _scan(rows, max_kmh, whole_hours).checkpoint(eager=True)
+    blocks = decided.select("user_id", "_blk").distinct()
+    if blocks.groupBy("user_id").count().where("count > 1").isEmpty():
+        return decided, False
     speculative = decided.select(
-        "id", F.col("kept").alias("s_kept"), F.col("reason").alias("s_reason"), F.col("anchor_id").alias("s_anchor")
+        "id",
+        F.col("kept").alias("s_kept"),
+        F.col("reason").alias("s_reason"),
+        F.col("anchor_id").alias("s_anchor"),
+        F.col("_rank").alias("s_rank"),
     )
     order = Window.partitionBy("user_id").orderBy("_blk")
     state = (
@@ -248,13 +272,20 @@ def prune_decisions(
             .checkpoint(eager=True)
         )
         if todo.isEmpty():
-            return decided
+            return decided, True
         if round_no == max_rounds:
             break
         redo_rows = (
             rows.join(todo, ["user_id", "_blk"])
             .join(speculative, "id")
-            .select(*rows.columns, "s_kept", "s_reason", "s_anchor", *[F.col(f"_enter.{c}").alias(f"a_{c}") for c in _ANCHOR_FIELDS])
+            .select(
+                *rows.columns,
+                "s_kept",
+                "s_reason",
+                "s_anchor",
+                "s_rank",
+                *[F.col(f"_enter.{c}").alias(f"a_{c}") for c in _ANCHOR_FIELDS],
+            )
         )
         redone = _scan(redo_rows, max_kmh, whole_hours).checkpoint(eager=True)
         decided = (
@@ -279,7 +310,7 @@ def prune_decisions(
     unresolved = todo.select("user_id").distinct()
     whole = rows.join(unresolved, "user_id", "left_semi").withColumn("_blk", F.lit(0).cast("long"))
     rescanned = _scan(whole, max_kmh, whole_hours)
-    return decided.join(unresolved, "user_id", "left_anti").unionByName(rescanned)
+    return decided.join(unresolved, "user_id", "left_anti").unionByName(rescanned), True
 
 
 def prune_trajectories(
@@ -294,11 +325,22 @@ def prune_trajectories(
     With ``keep_first_tpos`` each user's first stop keeps its original
     position while later kept stops still count from 2.
     """
-    decided = prune_decisions(located, max_kmh, whole_hours, block).where("kept")
-    ranked = position_within(decided.select("id", "user_id", "venue_id", "ts", "old_tpos"), ["user_id"], "old_tpos", "tpos")
+    decided, multi = _decide(located, max_kmh, whole_hours, block, max_rounds=4)
+    kept = decided.where("kept")
+    if multi:
+        # Offset each block's ranks by the stops its user kept in earlier blocks.
+        before = Window.partitionBy("user_id").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = (
+            kept.groupBy("user_id", "_blk")
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+            .select("user_id", "_blk", "_off")
+        )
+        kept = kept.join(offsets, ["user_id", "_blk"]).withColumn("_rank", F.col("_rank") + F.col("_off"))
+    tpos = F.col("_rank")
     if keep_first_tpos:
-        ranked = ranked.withColumn("tpos", F.when(F.col("tpos") == 1, F.col("old_tpos")).otherwise(F.col("tpos")))
-    return ranked.select("id", "user_id", "venue_id", "ts", "tpos")
+        tpos = F.when(tpos == 1, F.col("old_tpos")).otherwise(tpos)
+    return kept.select("id", "user_id", "venue_id", "ts", tpos.alias("tpos"))
 
 
 def pruning_rejects(
