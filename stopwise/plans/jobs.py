@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.operators import cleaning, graph, paths, pruning, synth
-from stopwise.session import scratch_path
+from stopwise.session import checkpoint_dir, scratch_path
 from stopwise.sources import graph_store, tsv
 from stopwise.sources.tables import read_checkin_log, read_table, read_venues
 
@@ -27,6 +27,21 @@ def enriched_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.enrich(stops(spark, data_dir), read_venues(spark, data_dir))
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint a frame that later steps read in several branches.
+
+    Ordered scans read their input twice (rows and block carries), and
+    column pruning makes the two reads differ, so without this the raw
+    table would be scanned and deduplicated once per branch.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def enriched_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialized(enriched_stops(spark, data_dir))
+
+
 def located_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.locate(stops(spark, data_dir), read_venues(spark, data_dir))
 
@@ -91,7 +106,7 @@ def sequence_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_starts_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paths.sequence_starts_by_user(enriched_stops(spark, data_dir))
+    return paths.sequence_starts_by_user(enriched_once(spark, data_dir))
 
 
 def same_day_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +114,11 @@ def same_day_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def same_day_best_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paths.same_day_best_path(enriched_stops(spark, data_dir))
+    return paths.same_day_best_path(enriched_once(spark, data_dir))
 
 
 def same_day_best_path_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paths.same_day_best_path(enriched_stops(spark, data_dir), day_key="date")
+    return paths.same_day_best_path(enriched_once(spark, data_dir), day_key="date")
 
 
 def daily_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,11 +126,11 @@ def daily_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paths.closed_paths(enriched_stops(spark, data_dir))
+    return paths.closed_paths(enriched_once(spark, data_dir))
 
 
 def closed_paths_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paths.closed_paths(enriched_stops(spark, data_dir), day_key="date")
+    return paths.closed_paths(enriched_once(spark, data_dir), day_key="date")
 
 
 def longest_day_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,11 +138,11 @@ def longest_day_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def longest_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paths.longest_day_run(enriched_stops(spark, data_dir))
+    return paths.longest_day_run(enriched_once(spark, data_dir))
 
 
 def longest_day_run_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paths.longest_day_run(enriched_stops(spark, data_dir), day_key="date")
+    return paths.longest_day_run(enriched_once(spark, data_dir), day_key="date")
 
 
 def trajectory_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +158,11 @@ def visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subpaths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paths.subpaths(enriched_stops(spark, data_dir), column="cattype")
+    return paths.subpaths(enriched_once(spark, data_dir), column="cattype")
 
 
 def subpaths_up_to_five(spark: SparkSession, data_dir: str) -> DataFrame:
-    return paths.subpaths(enriched_stops(spark, data_dir), column="category", max_len=5)
+    return paths.subpaths(enriched_once(spark, data_dir), column="category", max_len=5)
 
 
 # ---------------------------------------------------------------- pruning
@@ -370,7 +385,7 @@ def graph_airport_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def home_to_airport_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.next_hops(enriched_stops(spark, data_dir))
+    return graph.next_hops(enriched_once(spark, data_dir))
 
 
 # ---------------------------------------------------------------- generation

@@ -134,6 +134,8 @@ def test_prune(located):
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by_user.values())
     first = {r.id: r.tpos for r in pruning.prune_trajectories(located, keep_first_tpos=True).collect()}
     assert first[18] == 6 and first[26] == 10
+    # Later kept stops still count from 2.
+    assert first[28] == 2 and first[42] == 1 and first[43] == 2
 
 
 def test_graph_counts(checkins, venues):
