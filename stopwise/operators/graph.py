@@ -224,7 +224,8 @@ class Node:
 def match_pattern(graph: Graph, nodes: dict[str, Node], edges: Sequence[tuple[str, str | None, str]]) -> DataFrame:
     """Fixed-shape pattern match; one struct column per node name.
 
-    ``edges`` lists ``(src_name, label or None, dst_name)``.  Matching starts
+    ``edges`` lists ``(src_name, label or None, dst_name)``; with no edges the
+    pattern is a single node and its vertices are scanned.  Matching starts
     from the first edge's source and joins the edges in the order given, so
     list the selective end first; every edge after the first must touch a
     node already bound.  Each node's filters are applied before it is joined,
@@ -245,6 +246,10 @@ def match_pattern(graph: Graph, nodes: dict[str, Node], edges: Sequence[tuple[st
         e = graph.edges if label is None else graph.edges.where(F.col("label") == label)
         return e.select(F.col("src").alias(f"_s{i}"), F.col("dst").alias(f"_d{i}"))
 
+    if not edges:
+        if len(nodes) != 1:
+            raise ValueError("a pattern without edges must name exactly one node")
+        return vertex_frame(next(iter(nodes)))
     first_src = edges[0][0]
     result = vertex_frame(first_src)
     bound = {first_src}

@@ -179,7 +179,15 @@ def write_checkins_tsv(checkins: DataFrame, path: str, mode: str = "overwrite")
             F.col("tpos").cast("string"),
         )
     )
-    out.write.mode(mode).option("sep", "\t").option("lineSep", "\r\n").option("header", False).csv(path)
+    (
+        out.write.mode(mode)
+        .option("sep", "\t")
+        .option("lineSep", "\r\n")
+        .option("header", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
@@ -188,6 +196,8 @@ def read_checkins_tsv(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.option("sep", "\t")
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema("id long, user_id long, venue_id string, time string, tpos long")
         .csv(path)
     )
