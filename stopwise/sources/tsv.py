@@ -109,13 +109,16 @@ def load_checkin_lines(lines: DataFrame) -> Parsed:
     return Parsed(rows, parsed.quarantine)
 
 
-def parse_venue_lines(lines: DataFrame) -> Parsed:
+def parse_venue_lines(lines: DataFrame, coord_order: str = "lon_lat") -> Parsed:
     """Split raw venue lines into typed venues and a quarantine.
 
-    Fields: venue id (non-empty), category, longitude, latitude, cattype;
-    empty text becomes null and coordinates must be empty or numbers.  The
-    header (first field ``venueid``) is skipped.
+    Fields: venue id (non-empty), category, two coordinates, cattype; empty
+    text becomes null and coordinates must be empty or numbers.  The third
+    field is longitude and the fourth latitude (``coord_order="lon_lat"``),
+    or the other way round with ``"lat_lon"``.  The header (first field
+    ``venueid``) is skipped.
     """
+    lon_i, lat_i = (2, 3) if coord_order == "lon_lat" else (3, 2)
     f = _fields(F.col("line"))
     staged = lines.select("line_id", "line", f.alias("_f"))
 
@@ -132,14 +135,14 @@ def parse_venue_lines(lines: DataFrame) -> Parsed:
         F.col("_f")[0].alias("venue_id"),
         text(1).alias("category"),
         text(4).alias("cattype"),
-        coord(3).alias("lat"),
-        coord(2).alias("lon"),
+        coord(lat_i).alias("lat"),
+        coord(lon_i).alias("lon"),
     )
     reason = (
         F.when(F.size("_f") != 5, "field_count")
         .when(F.col("venue_id") == "", "empty_venue")
-        .when((F.col("_f")[2] != "") & F.col("lon").isNull(), "bad_longitude")
-        .when((F.col("_f")[3] != "") & F.col("lat").isNull(), "bad_latitude")
+        .when((F.col("_f")[lon_i] != "") & F.col("lon").isNull(), "bad_longitude")
+        .when((F.col("_f")[lat_i] != "") & F.col("lat").isNull(), "bad_latitude")
     )
     checked = typed.where(F.col("_f")[0] != VENUE_HEADER).withColumn("reason", reason)
     good = checked.where(F.col("reason").isNull()).select("line_id", "venue_id", "category", "cattype", "lat", "lon")
@@ -147,9 +150,9 @@ def parse_venue_lines(lines: DataFrame) -> Parsed:
     return Parsed(good, bad)
 
 
-def load_venue_lines(lines: DataFrame) -> Parsed:
+def load_venue_lines(lines: DataFrame, coord_order: str = "lon_lat") -> Parsed:
     """Typed venues, one per venue id (lowest line_id wins), plus the quarantine."""
-    parsed = parse_venue_lines(lines)
+    parsed = parse_venue_lines(lines, coord_order)
     best = parsed.rows.groupBy("venue_id").agg(F.min(F.struct("line_id", "category", "cattype", "lat", "lon")).alias("r"))
     rows = best.select(
         "venue_id",
@@ -216,7 +219,24 @@ def read_checkins_tsv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of text files as (file_name, line), for the line parsers above."""
+    """Lines of text files as (line_id, file_name, line_no, line) for the line parsers.
+
+    ``line_id`` increases along each input split, so within a file read as
+    one split earlier lines win ties; ``line_no`` is not known for raw text.
+    """
     return spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("value").alias("line"),
     )
+
+
+def read_venues_tsv(spark: SparkSession, path: str, coord_order: str = "lon_lat") -> Parsed:
+    """Typed venues and quarantined lines from venue files under ``path``."""
+    return load_venue_lines(read_text_lines(spark, path), coord_order)
+
+
+def read_checkin_files(spark: SparkSession, path: str) -> Parsed:
+    """Typed check-ins and quarantined lines from cleaned check-in files under ``path``."""
+    return load_checkin_lines(read_text_lines(spark, path))

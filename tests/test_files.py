@@ -80,3 +80,19 @@ def test_round_trip_is_lossless(spark):
     text = "".join(open(os.path.join(target, f), newline="").read() for f in sorted(os.listdir(target)) if f.startswith("part-"))
     assert text.count("\r\n") == 3
     assert "2018-12-01T23:11:11.123456Z" in text
+
+
+def test_read_files_from_disk(spark):
+    folder = tempfile.mkdtemp(prefix="stopwise-venue-files-")
+    with open(os.path.join(folder, "venues.tsv"), "w", newline="") as fh:
+        fh.write("".join(line + "\n" for _, line in VENUE_LINES))
+    parsed = tsv.read_venues_tsv(spark, folder)
+    assert sorted(r.venue_id for r in parsed.rows.collect()) == ["v1", "v2", "v4"]
+    swapped = {r.venue_id: (r.lat, r.lon) for r in tsv.read_venues_tsv(spark, folder, coord_order="lat_lon").rows.collect()}
+    assert swapped["v1"] == (45.5, 12.25)
+    folder = tempfile.mkdtemp(prefix="stopwise-checkin-files-")
+    with open(os.path.join(folder, "a.tsv"), "w", newline="") as fh:
+        fh.write("".join(line + "\n" for _, name, _, line in CHECKIN_LINES if name == "a.tsv"))
+    loaded = tsv.read_checkin_files(spark, folder)
+    assert sorted(r.id for r in loaded.rows.collect()) == [10, 11, 12]
+    assert loaded.quarantine.count() == 5
