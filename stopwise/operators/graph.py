@@ -287,26 +287,29 @@ def cattype_chain(prefix: str, cattype: str) -> tuple[dict[str, Node], list[tupl
 def motif_sequence_starts(graph: Graph, pattern: Sequence[str] = HOME_STATION_AIRPORT) -> DataFrame:
     """Users whose stops follow ``pattern`` along trajStep edges, as a graph match.
 
-    Each pattern step is a stop linked to a cattype named exactly as given
-    through isVenue, hasCategory and subCategoryOf.  Returns (user_id,
-    starts) with the distinct tpos of matching first stops, ascending.
+    The pattern is the chain s1 -trajStep-> s2 -trajStep-> ... where each
+    stop reaches a Category named as given through isVenue, hasCategory and
+    subCategoryOf.  Each stop's cattypes are resolved once by that
+    three-hop match; the stops typed as some pattern step are then linked
+    along trajStep edges step by step, so every join works on a filtered
+    set.  A stop with several cattypes matches if any fits.  Returns
+    (user_id, starts) with the distinct tpos of matching first stops,
+    ascending.
     """
-    nodes: dict[str, Node] = {}
-    for i, cattype in enumerate(pattern, start=1):
-        nodes.update(cattype_chain(f"p{i}", cattype)[0])
-    # Start from the first cattype, then link each next stop and tie it to its cattype.
-    ordered: list[tuple[str, str | None, str]] = list(cattype_chain("p1", pattern[0])[1])
-    for i in range(2, len(pattern) + 1):
-        ordered += [
-            (f"p{i - 1}s", TRAJ_STEP, f"p{i}s"),
-            (f"p{i}s", IS_VENUE, f"p{i}v"),
-            (f"p{i}v", HAS_CATEGORY, f"p{i}c"),
-            (f"p{i}c", SUB_CATEGORY_OF, f"p{i}k"),
-        ]
-    matched = match_pattern(graph, nodes, ordered)
-    return matched.groupBy(F.col("p1s.user_id").alias("user_id")).agg(
-        F.sort_array(F.collect_set(F.col("p1s.tpos"))).alias("starts")
-    )
+    pattern = list(pattern)
+    typed = stop_cattypes(graph).where(F.col("cattype").isin(sorted(set(pattern))))
+    stops = vertices_by_label(graph).select("id", "user_id", "tpos")
+    steps = graph.edges.where(F.col("label") == TRAJ_STEP).select("src", "dst")
+
+    def typed_as(i: int) -> DataFrame:
+        return typed.where(F.col("cattype") == pattern[i]).select(F.col("id").alias(f"_s{i}")).distinct()
+
+    chain = typed_as(0).withColumn("_head", F.col("_s0"))
+    for i in range(1, len(pattern)):
+        linked = chain.join(steps, F.col(f"_s{i - 1}") == F.col("src")).select("_head", F.col("dst").alias(f"_s{i}"))
+        chain = linked.join(typed_as(i), f"_s{i}").select("_head", f"_s{i}")
+    heads = chain.select("_head").distinct().join(stops, F.col("_head") == F.col("id"))
+    return heads.groupBy("user_id").agg(F.sort_array(F.collect_set("tpos")).alias("starts"))
 
 
 def motif_cattype_visits(graph: Graph, cattype: str = "Airport") -> DataFrame:
