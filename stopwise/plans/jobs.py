@@ -281,7 +281,7 @@ def stop_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def step_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.step_edges(stops(spark, data_dir))
+    return graph.step_edges(materialized(stops(spark, data_dir)))
 
 
 def venue_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,12 +294,12 @@ def hierarchy_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.build_edges(stops(spark, data_dir), read_venues(spark, data_dir))
+    return graph.build_edges(materialized(stops(spark, data_dir)), read_venues(spark, data_dir))
 
 
 def built_graph(spark: SparkSession, data_dir: str) -> graph.Graph:
     """The graph of cleaned stops and catalog venues, materialised once for repeated matching."""
-    return graph.materialize(graph.build_graph(stops(spark, data_dir), read_venues(spark, data_dir)))
+    return graph.materialize(graph.build_graph(materialized(stops(spark, data_dir)), read_venues(spark, data_dir)))
 
 
 def motif_home_station_airport(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +313,8 @@ def motif_airport_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the built graph as label-partitioned Parquet and read the vertices back."""
     prefix = scratch_path(spark, "graph")
-    graph_store.write_graph(built_graph(spark, data_dir), prefix)
+    built = graph.build_graph(materialized(stops(spark, data_dir)), read_venues(spark, data_dir))
+    graph_store.write_graph(built, prefix)
     return graph_store.read_graph(spark, prefix).vertices
 
 
