@@ -243,6 +243,11 @@ def load_venue_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_venues(spark, data_dir)
 
 
+def venue_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the venue file that do not parse, with the reason."""
+    return tsv.load_venue_lines(read_table(spark, data_dir, "venue_lines")).quarantine
+
+
 def checkin_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the loaded check-ins as tab-separated files and read them back strictly."""
     target = scratch_path(spark, "checkin-files")

@@ -96,3 +96,19 @@ def test_read_files_from_disk(spark):
     loaded = tsv.read_checkin_files(spark, folder)
     assert sorted(r.id for r in loaded.rows.collect()) == [10, 11, 12]
     assert loaded.quarantine.count() == 5
+
+
+def test_quarantine_statements_agree_on_broken_lines(spark):
+    import duckdb
+
+    from stopwise.plans.sql_statements import CHECKIN_FILE_QUARANTINE, VENUE_FILE_QUARANTINE
+
+    con = duckdb.connect()
+    con.execute("CREATE TABLE venue_lines (line_id BIGINT, line VARCHAR)")
+    con.executemany("INSERT INTO venue_lines VALUES (?, ?)", VENUE_LINES)
+    con.execute("CREATE TABLE checkin_lines (line_id BIGINT, file_name VARCHAR, line_no BIGINT, line VARCHAR)")
+    con.executemany("INSERT INTO checkin_lines VALUES (?, ?, ?, ?)", CHECKIN_LINES)
+    venues = spark.createDataFrame(VENUE_LINES, "line_id long, line string")
+    checkins = spark.createDataFrame(CHECKIN_LINES, "line_id long, file_name string, line_no long, line string")
+    assert sorted(con.execute(VENUE_FILE_QUARANTINE).fetchall()) == sorted(map(tuple, tsv.load_venue_lines(venues).quarantine.collect()))
+    assert sorted(con.execute(CHECKIN_FILE_QUARANTINE).fetchall()) == sorted(map(tuple, tsv.load_checkin_lines(checkins).quarantine.collect()))
