@@ -90,6 +90,10 @@ def category_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.category_type_conflicts(read_venues(spark, data_dir))
 
 
+def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.user_activity_profile(enriched_stops(spark, data_dir))
+
+
 def leg_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return pruning.leg_metrics(located_stops(spark, data_dir))
 
