@@ -123,3 +123,18 @@ def test_block_parallel_on_stuck_and_fast_users(spark, venues):
     for block in [1, 3, 7]:
         got = sorted(map(tuple, pruning.prune_decisions(located, block=block).select(*cols).collect()))
         assert got == want
+
+
+def test_prune_ignores_arrow_batch_size(spark, small_dir):
+    from stopwise.plans import jobs
+
+    located = jobs.located_stops(spark, small_dir)
+    base = sorted(tuple(r) for r in pruning.prune_decisions(located).select("id", "kept", "reason", "anchor_id").collect())
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        small = sorted(tuple(r) for r in pruning.prune_decisions(located).select("id", "kept", "reason", "anchor_id").collect())
+        blocked = sorted(tuple(r) for r in pruning.prune_decisions(located, block=3).select("id", "kept", "reason", "anchor_id").collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert small == base == blocked
