@@ -47,3 +47,15 @@ def test_longest_runs_are_the_longest_pieces(stops):
     longest = pieces.withColumn("m", F.max("length").over(Window.partitionBy("user_id"))).where("length = m")
     want = longest.select("user_id", "start_ts", F.col("path")[0].alias("f"), F.element_at("path", -1).alias("l"))
     assert rows(paths.longest_day_run(stops)) == rows(want)
+
+
+def test_answers_ignore_shuffle_partitions(spark, stops):
+    questions = [paths.sequence_starts_by_user, paths.same_day_best_path, paths.closed_paths, paths.longest_day_run]
+    base = [rows(q(stops)) for q in questions]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = [rows(q(stops.repartition(5))) for q in questions]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert again == base
