@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stopwise.llm import ngram_join
+from stopwise.llm import chat, fingerprints, mixing, ngram_join, secret_scan
+
+#: Weights that sources get in turn, in order of their names.
+SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,3 +20,35 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles, by component."""
     return ngram_join.near_duplicates(table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fingerprints follow an edit of the last third of each document, and tell it from the next one."""
+    return fingerprints.edited_comparison(table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of credentials in each document."""
+    found = secret_scan.find_secrets(table(spark, data_dir, "documents"))
+    counts = [
+        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+        for k, kind in enumerate(secret_scan.SHAPES)
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(secret_scan.written(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.written(F.col("spans")).alias("spans"),
+    )
+
+
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a training run of one and a half times the corpus, in training order."""
+    mixed = mixing.mix(table(spark, data_dir, "documents"), SOURCE_WEIGHTS, share=1.5, most_passes=2.0)
+    return mixing.training_order(mixed).select("doc_id", "size", "source_size", "target", "taken", "source", "position")
+
+
+def read_back_conversations(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format ``turns`` for training and describe each conversation as read back from its tokens."""
+    ranks = chat.ranks_in(tokenizer_dir, "byte_bpe_50k")
+    return chat.read_back(chat.format_turns(turns, ranks), ranks)
