@@ -4,19 +4,33 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.llm import chat, fingerprints, mixing, ngram_join, secret_scan
+from stopwise.llm import bpe, chat, fingerprints, language_model, mixing, ngram_join, quality, secret_scan
 
 #: Weights that sources get in turn, in order of their names.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+#: Least quality score of a document that is kept.
+KEPT_FROM = 0.3
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def held_out(parts: int) -> Column:
+    """One document in ``parts``, by a checksum of its id, is kept out of training; so is one without id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 0, F.lit(True))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.Model:
+    """The classifier learned from the labelled documents that are not held out."""
+    labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text").where(~held_out(5))
+    return quality.train(docs.join(labels, "doc_id"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles, by component."""
     return ngram_join.near_duplicates(table(spark, data_dir, "documents"), width=3, percent=90)
@@ -52,3 +66,29 @@ def read_back_conversations(turns: DataFrame, tokenizer_dir: str | None = None)
     """Format ``turns`` for training and describe each conversation as read back from its tokens."""
     ranks = chat.ranks_in(tokenizer_dir, "byte_bpe_50k")
     return chat.read_back(chat.format_turns(turns, ranks), ranks)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document would be labelled good, and whether it is kept (from 0.3 on)."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality.score(docs, quality_model(spark, data_dir)).select("doc_id", "score")
+    return scored.select("doc_id", held_out(5).alias("held_out"), "score", (F.col("score") >= KEPT_FROM).cast("int").alias("predicted"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of each document, with digests of its token ids and of the text decoded from them."""
+    ranks = chat.ranks_in(tokenizer_dir, "byte_bpe_multi_50k")
+    coded = bpe.decode(bpe.encode(table(spark, data_dir, "documents"), ranks), ranks)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under word and byte models of the documents that are not held out."""
+    docs = table(spark, data_dir, "documents")
+    scored = language_model.score(docs, docs.where(~held_out(10)))
+    return scored.select("doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
