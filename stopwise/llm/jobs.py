@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.llm import bpe, chat, fingerprints, language_model, mixing, ngram_join, quality, secret_scan
+from stopwise.llm import bpe, chat, fingerprints, language_model, mixing, ngram_join, quality, search, secret_scan, substring_dedup
 
 #: Weights that sources get in turn, in order of their names.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -92,3 +92,15 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     scored = language_model.score(docs, docs.where(~held_out(10)))
     return scored.select("doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier in the corpus."""
+    cut = substring_dedup.remove_repeats(table(spark, data_dir, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five documents that best match each one whose id is divisible by 50."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return search.top_k(docs, docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"), k=5)

@@ -9,7 +9,7 @@ moment gives the training order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.session import checkpoint_dir
@@ -58,6 +58,24 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most_passes:
     Null sources form one source; repeated rows and ids each count.  An empty
     table gives an empty mix.
     """
+    rows = _dealt(docs, weights, share, most_passes)
+    position = F.when(F.col("taken") > 0, _moment(F.col("_before"), drift))
+    return rows.select("doc_id", "source", "size", "source_size", "target", "taken", position.alias("position"))
+
+
+def _moment(before: Column, drift: float) -> Column:
+    """When a source has been asked for more than ``before`` words.
+
+    The weight runs from 1 + g to 1 - g times its mean, so the demand met by
+    moment t is (1 + g) t - g t^2, of which this is the root in 0..1.
+    """
+    g = F.when(F.col("source_no") % 2 == 0, F.lit(drift)).otherwise(F.lit(-drift))
+    due = F.least(F.lit(1.0), before / F.col("target"))
+    return 2 * due / (1 + g + F.sqrt(F.greatest(F.lit(0.0), (1 + g) * (1 + g) - 4 * g * due)))
+
+
+def _dealt(docs: DataFrame, weights: list[float], share: float, most_passes: float) -> DataFrame:
+    """Size, source and words taken of each row, with the words of its source ahead of it in a pass."""
     checkpoint_dir(docs.sparkSession)
     sized = docs.select(
         "doc_id",
@@ -83,16 +101,26 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most_passes:
     goal = F.round("target").cast("long")
     rows = rows.withColumn("_before", before).withColumn("_whole", F.when(F.col("source_size") > 0, F.floor(goal / F.col("source_size"))).otherwise(0))
     part = F.greatest(F.lit(0), F.least(F.col("size"), goal - F.col("_whole") * F.col("source_size") - F.col("_before")))
-    rows = rows.withColumn("taken", (F.col("_whole") * F.col("size") + part).cast("long"))
-    # The weight runs from 1 + g to 1 - g times its mean, so the demand met by
-    # moment t is (1 + g) t - g t^2; the root in 0..1 is the moment it is due.
-    g = F.when(F.col("source_no") % 2 == 0, F.lit(drift)).otherwise(F.lit(-drift))
-    due = F.least(F.lit(1.0), F.col("_before") / F.col("target"))
-    moment = 2 * due / (1 + g + F.sqrt(F.greatest(F.lit(0.0), (1 + g) * (1 + g) - 4 * g * due)))
-    rows = rows.withColumn("position", F.when(F.col("taken") > 0, moment))
-    return rows.select("doc_id", "source", "size", "source_size", "target", "taken", "position")
+    return rows.withColumn("taken", (F.col("_whole") * F.col("size") + part).cast("long"))
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
     """The mix sorted by the moment at which documents are due, over all partitions."""
     return mixed.orderBy(F.col("position").asc_nulls_last(), "doc_id")
+
+
+def training_documents(docs: DataFrame, weights: list[float], share: float = 1.5, most_passes: float = 2.0, drift: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` in training order, each as often as the mix takes it.
+
+    A pass that takes less than half of a document leaves it out, and any
+    other takes it whole.  Documents without words are never taken.
+    """
+    rows = _dealt(docs, weights, share, most_passes).groupBy("_order").agg(
+        *[F.min(c).alias(c) for c in ("_before", "source_no", "source_size", "target", "size")], F.avg("taken").alias("taken")
+    )
+    passes = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(0).cast("int")
+    rows = rows.withColumn("_passes", passes).where("_passes > 0")
+    rows = rows.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
+    rows = rows.select("_order", _moment(F.col("_pass") * F.col("source_size") + F.col("_before"), drift).alias("_moment"))
+    taken = docs.withColumn("_order", F.xxhash64("doc_id", "text")).join(rows, "_order")
+    return taken.orderBy("_moment", "_order").select(*docs.columns)

@@ -65,7 +65,7 @@ def _set_key(s: np.ndarray) -> bytes:
 def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: set size, set key, histogram and the prefix in order of rarity.
 
-    The documents' own id column is kept as ``doc_id``.
+    ``text_hash`` tells rows of one id with different texts apart.
     """
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))
 
@@ -83,16 +83,17 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_hash"),
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.binary()),
                     pa.array(bins, pa.list_(pa.int32())),
                     pa.array(prefixes, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n", "set_key", "bins", "prefix"],
+                names=["doc_id", "text_hash", "n", "set_key", "bins", "prefix"],
             )
 
-    schema = "doc_id bigint, n bigint, set_key binary, bins array<int>, prefix array<bigint>"
-    return docs.select("doc_id", "text").mapInArrow(sign, schema)
+    schema = "doc_id bigint, text_hash bigint, n bigint, set_key binary, bins array<int>, prefix array<bigint>"
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(sign, schema)
 
 
 def _needed(n: str, m: str, percent: int) -> str:
@@ -145,11 +146,12 @@ def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, pe
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for each row of ``docs(doc_id, text, ...)``.
+    """``(doc_id, n_shingles, component_id, text_hash, component)`` for each row of ``docs(doc_id, text, ...)``.
 
     Two documents are linked when their sets of ``width``-word shingles have a
     Jaccard similarity of at least ``percent`` / 100.  ``component_id`` is the
     smallest ``doc_id`` that links lead to, the document's own included.
+    ``component`` also tells components apart that hold rows of one id.
 
     A null text counts as empty.  Texts without words are linked with nothing,
     not even with each other; a text of fewer than ``width`` words is one
@@ -202,11 +204,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     named = sets.join(tied.withColumnRenamed("node", "set_key"), "set_key", "left")
     named = named.select("set_key", "doc_id", F.coalesce("component", "set_key").alias("component"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(least, "component").select("set_key", "component_id")
+    named = named.join(least, "component").select("set_key", "component_id", "component")
     return (
-        filled.select("doc_id", "n", "set_key").join(named, "set_key")
-        .select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+        filled.select("doc_id", "n", "set_key", "text_hash")
+        .join(named, "set_key")
+        .select("doc_id", F.col("n").alias("n_shingles"), "component_id", "text_hash", "component")
         .unionByName(
-            signed.where("n = 0 or doc_id is null").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+            signed.where("n = 0 or doc_id is null").select(
+                "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("doc_id")).alias("component_id"),
+                "text_hash", F.lit(None).cast("binary").alias("component"),
+            )
         )
     )
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with one document of each component, that of the smallest id, and all its columns.
+
+    Texts without words and rows without an id are no near duplicates and
+    stay; rows that are equal in id and text are one document.
+    """
+    found = near_duplicates(docs, width, percent)
+    linked = F.expr("n_shingles > 0 and doc_id is not null")
+    one = found.where(linked).groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("one")).select("one.*")
+    stay = one.unionByName(found.where(~linked).select("doc_id", "text_hash")).distinct()
+    rows = docs.withColumn("_text_hash", F.xxhash64("text")).alias("d")
+    rows = rows.join(stay.alias("s"), F.expr("d.doc_id <=> s.doc_id and d._text_hash = s.text_hash"), "left_semi")
+    return rows.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")

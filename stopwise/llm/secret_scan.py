@@ -104,16 +104,35 @@ def find_secrets(docs: DataFrame, false_rate: float = 0.01) -> DataFrame:
     Null and empty texts have no spans; repeated rows are judged alike.
     """
     checkpoint_dir(docs.sparkSession)
+    # Only places and tokens are kept; the texts are read once.
+    rows = _with_tests(docs).select("doc_id", "base", "tested").checkpoint()
+    limit = discovery_limit(rows.select(F.explode("tested.p").alias("p")), false_rate)
+    return rows.select("doc_id", "base", _reported(limit).alias("spans"))
+
+
+def redact_secrets(docs: DataFrame, false_rate: float = 0.01) -> DataFrame:
+    """The rows and columns of ``docs``, with the secrets in ``text`` replaced by a mark; clean texts stay as they are."""
+    limit = discovery_limit(_with_tests(docs).select(F.explode("tested.p").alias("p")), false_rate)
+    rows = _with_tests(docs).withColumn("spans", _reported(limit))
+    text = F.when(F.size("spans") > 0, redact(F.col("own.text"), F.col("spans"))).otherwise(F.col("own.text"))
+    return rows.select(*[text.alias(c) if c == "text" else F.col("own")[c].alias(c) for c in docs.columns])
+
+
+def _with_tests(docs: DataFrame) -> DataFrame:
+    """``own`` (the row), ``doc_id``, ``base`` spans and ``tested``: the other long tokens with their evidence."""
     text = F.coalesce("text", F.lit(""))
     found = F.concat(*[_spans(text, kind, *shape) for kind, shape in SHAPES.items()])
-    # Only places and tokens are kept; the texts are read once.
-    rows = docs.select("doc_id", F.array_sort(found).alias("base"), _spans(text, "random", TOKEN).alias("other"))
+    rows = docs.select(
+        F.struct(*docs.columns).alias("own"), "doc_id", F.array_sort(found).alias("base"), _spans(text, "random", TOKEN).alias("other")
+    )
     free = F.filter("other", lambda r: ~F.exists("base", lambda b: (b["start"] < r["stop"]) & (r["start"] < b["stop"])))
     tested = F.transform(free, lambda r: F.struct(r.alias("span"), _evidence(r["token"]).alias("p")))
-    rows = rows.select("doc_id", "base", tested.alias("tested")).checkpoint()
-    limit = discovery_limit(rows.select(F.explode("tested.p").alias("p")), false_rate)
+    return rows.select("own", "doc_id", "base", tested.alias("tested"))
+
+
+def _reported(limit: float) -> Column:
     random = F.transform(F.filter("tested", lambda t: t["p"] <= limit), lambda t: t["span"])
-    return rows.select("doc_id", "base", F.array_sort(F.concat("base", random)).alias("spans"))
+    return F.array_sort(F.concat("base", random))
 
 
 def discovery_limit(chances: DataFrame, false_rate: float) -> float:

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from stopwise.llm.mixing import mix, training_order
+from stopwise.llm.mixing import mix, training_documents, training_order
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -53,3 +53,10 @@ def test_sources_shift_over_time(spark):
 
 def test_empty_table(spark):
     assert mix(spark.createDataFrame([], "doc_id bigint, text string, source string"), [1.0]).count() == 0
+
+
+def test_documents_are_repeated_as_taken(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "'a b c d' as text", "if(id < 30, 'a', 'b') as source", "1 as size")
+    got = [r.source for r in training_documents(docs, [5.0, 1.0]).collect()]
+    assert (got.count("a"), got.count("b")) == (60, 390)
+    assert training_documents(docs.limit(0), [1.0]).count() == 0

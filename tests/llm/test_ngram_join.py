@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from stopwise.llm.ngram_join import near_duplicates
+from stopwise.llm.ngram_join import near_duplicates, without_near_duplicates
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -47,7 +47,7 @@ def test_equals_all_pairs(spark):
     rows = list(zip(ids, texts, strict=True))
     docs = spark.createDataFrame([(i, t, "x", [1]) for i, t in rows], "doc_id bigint, text string, n string, prefix array<int>")
     for width, percent in ((3, 90), (5, 80)):
-        got = sorted(tuple(r) for r in near_duplicates(docs.repartition(5), width, percent).collect())
+        got = sorted(tuple(r[:3]) for r in near_duplicates(docs.repartition(5), width, percent).collect())
         assert got == brute(rows, width, percent)
 
 
@@ -55,5 +55,12 @@ def test_odd_rows(spark):
     schema = "doc_id bigint, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
     rows = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (1, "d e f g h i"), (2, "d e f g h i"), (3, "x " * 200_000)]
-    got = Counter(tuple(r) for r in near_duplicates(spark.createDataFrame(rows, schema)).collect())
+    got = Counter(tuple(r[:3]) for r in near_duplicates(spark.createDataFrame(rows, schema)).collect())
     assert got == Counter([(None, 1, None), (1, 1, 1), (1, 1, 1), (1, 2, 1), (2, 2, 1), (3, 1, 3)])
+
+
+def test_one_of_each_group_stays(spark):
+    rows = [(4, "a b c", 1), (2, "a b c", 2), (2, "a b c", 2), (2, "other text", 3), (None, "a b c", 4), (7, None, 5), (8, "", 6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, text_hash int")
+    got = sorted(r.text_hash for r in without_near_duplicates(docs).collect())
+    assert got == [2, 3, 4, 5, 6]
