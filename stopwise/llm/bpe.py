@@ -25,26 +25,27 @@ LONGEST_WORD = 500
 #: Rows over all turns that one query may make.
 TURN_ROWS = 3_000_000
 
+# A pair is one number: its rank, then its place, then how far its second token is, so that
+# the least number of a word is its leftmost pair of least rank.
 CONTRACT = """
-WITH RECURSIVE turn(word, pos, token, n) AS (
-    SELECT word, pos, token, 0 FROM start
-    UNION ALL
-    SELECT word, pos, CASE WHEN pos = best THEN merged ELSE token END, n + 1
-    FROM (
-        SELECT *, lag(pos, 1, -1) OVER (PARTITION BY word ORDER BY pos) = best AS absorbed
-        FROM (
-            SELECT *, min(merged::BIGINT * 4294967296 + pos) OVER (PARTITION BY word) & 4294967295 AS best
-            FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY pos) AS following FROM turn) AS t
-            LEFT JOIN merges ON token = lft AND following = rgt
-        )
-        WHERE best IS NOT NULL
+WITH RECURSIVE turn(word, pos, token, done) AS (
+    SELECT word, pos, token, false FROM start
+    UNION ALL (
+        WITH paired AS MATERIALIZED (
+            SELECT word, pos, token, (merged::BIGINT << 33) + (pos::BIGINT << 10) + (next_pos - pos) AS pair
+            FROM (
+                SELECT *, lead(word) OVER along AS next_word, lead(pos) OVER along AS next_pos, lead(token) OVER along AS following
+                FROM turn WHERE NOT done WINDOW along AS (ORDER BY pos)
+            ) AS t
+            LEFT JOIN merges ON token = lft AND following = rgt AND word = next_word
+        ),
+        least AS (SELECT word, min(pair) AS best FROM paired GROUP BY word)
+        SELECT word, pos, CASE WHEN pos = (best >> 10) & 8388607 THEN (best >> 33)::INT ELSE token END, best IS NULL
+        FROM paired JOIN least USING (word)
+        WHERE best IS NULL OR pos <> ((best >> 10) & 8388607) + (best & 1023)
     )
-    WHERE NOT absorbed
 )
-SELECT word, token
-FROM (SELECT *, max(n) OVER (PARTITION BY word) AS last FROM turn)
-WHERE n = last
-ORDER BY word, pos
+SELECT word, token FROM turn WHERE done ORDER BY word, pos
 """
 DECODE = """
 SELECT string_agg(piece, '' ORDER BY pos) AS text
