@@ -55,12 +55,13 @@ def containment(a: Column, b: Column) -> Column:
     return F.when(F.size(a) > 0, F.size(F.array_intersect(a, b)) / F.size(a))
 
 
-def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], prepare=lambda rows: rows) -> DataFrame:
     """Add ``next_<column>`` of the next document by descending ``doc_id``; the first follows the last.
 
     Documents are dealt to ranges of ids, and each range also gets the first
     document of the next one, so no task sees more than its range.  Null ids
-    come last; equal ids follow a hash of the first of ``columns``.
+    come last; equal ids follow a hash of the first of ``columns``.  ``prepare``
+    adds further columns once the documents are dealt.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 100 * parts)).first()[0] or []
@@ -75,7 +76,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     guests = ranged.join(F.broadcast(top), "_range").where(at_top)
     guests = guests.dropDuplicates(["_range"]).withColumn("_range", F.col("_host")).withColumn("_guest", F.lit(True))
     order = Window.partitionBy("_range").orderBy("_guest", F.desc_nulls_last("doc_id"), F.desc("_tie"))
-    both = ranged.unionByName(guests.select(ranged.columns))
+    both = prepare(ranged.unionByName(guests.select(ranged.columns)))
     both = both.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
     return both.where("not _guest").drop("_range", "_tie", "_guest")
 
@@ -89,8 +90,8 @@ def edited_comparison(docs: DataFrame, width: int = 5, one_in: int = 8) -> DataF
     near_edited, near_next, held_in_edited``.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), fingerprint(F.col("text"), width, one_in).alias("print"))
-    rows = with_next(rows, ["text", "print"])
+    rows = docs.select("doc_id", text.alias("text"))
+    rows = with_next(rows, ["text", "print"], lambda r: r.withColumn("print", fingerprint(F.col("text"), width, one_in)))
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - third), F.substring("next_text", F.lit(1), third))
     rows = rows.withColumn("edited", edited)

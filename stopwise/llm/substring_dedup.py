@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from stopwise.llm.key_filter import build_filter, passes
 from stopwise.llm.word_hashes import blocks, mix, powers, prefix_hashes, span_hashes, text_bytes
-from stopwise.session import checkpoint_dir
+from stopwise.session import scratch_path
 
 #: Bytes of an anchor.
 SEED = 20
+#: A number for a span's document and start, to skip others in a scan.
+PLACE = "doc ^ shiftleft(cast(start as bigint), 8)"
 #: Spans that are sorted at once, unless more of them share an anchor.
 SORTED_AT_ONCE = 100_000
 
@@ -86,7 +88,7 @@ def _scan(docs: DataFrame, length: int, wanted: np.ndarray | None = None, places
             for a, b in blocks(texts):
                 s, joined = spans(texts[a:b], length)
                 first = np.cumsum([0, *map(len, texts[a:b])])[s.text]
-                place = mix(doc[a + s.text].view(np.uint64) ^ mix((s.start - first).astype(np.uint64))).view(np.int64)
+                place = doc[a + s.text] ^ ((s.start - first) << 8)  # as in PLACE
                 keep = np.arange(len(place)) if anchors is None else np.flatnonzero(passes(anchors, s.seed))
                 if chosen is not None:
                     keep = keep[passes(chosen, place[keep])]
@@ -97,7 +99,6 @@ def _scan(docs: DataFrame, length: int, wanted: np.ndarray | None = None, places
                     "doc": doc[a + s.text[keep]],
                     "start": (s.start - first)[keep].astype(np.int32),
                     "count": s.count[keep].astype(np.int32),
-                    "place": place[keep],
                 }
                 if chosen is not None:
                     columns["anchor"] = (s.anchor - s.start)[keep].astype(np.int32)
@@ -105,7 +106,7 @@ def _scan(docs: DataFrame, length: int, wanted: np.ndarray | None = None, places
                     columns["bytes"] = pa.array([joined[x:y] for x, y in zip(s.start[keep], ends[keep], strict=True)], pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "seed bigint, whole bigint, doc_id bigint, doc bigint, start int, count int, place bigint"
+    schema = "seed bigint, whole bigint, doc_id bigint, doc bigint, start int, count int"
     return docs.mapInArrow(run, schema + ", anchor int, bytes binary" * (places is not None))
 
 
@@ -217,6 +218,13 @@ def _edges(length: int):
     return run
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written once as a compressed table in the shared folder."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept)`` for each row of ``docs(doc_id, text, ...)``.
 
@@ -227,22 +235,21 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     as empty.  A null id comes before all others; among equal ids a hash of the
     text decides, and rows equal in both are judged as one document.
     """
-    checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.col("text").cast("string"))
-
     seeds = _scan(docs, length).groupBy("seed").count().where("count > 1")
-    found = _scan(docs, length, build_filter(seeds, "seed")).checkpoint()
-    place = F.struct("doc_id", "doc", "start", "place")
-    first = found.groupBy("seed", "whole").agg(F.min(place).alias("first")).checkpoint()
+    found = _stored(_scan(docs, length, build_filter(seeds, "seed")), "repeated-spans")
+    first = found.groupBy("seed", "whole").agg(F.min(F.struct("doc_id", "doc", "start")).alias("first"))
+    first = _stored(first.select("seed", "whole", "first.doc", "first.start"), "first-spans")
     equal = (
-        found.join(first, ["seed", "whole"])
-        .where("place != first.place")
-        .select("doc", "start", (F.col("start") + F.col("count") - 1 + length).alias("stop"))
+        found.alias("f")
+        .join(first.alias("e"), ["seed", "whole"])
+        .where("f.doc != e.doc or f.start != e.start")
+        .select("f.doc", "f.start", (F.col("f.start") + F.col("count") - 1 + length).alias("stop"))
     )
-    several = first.groupBy("seed").count().where("count > 1")
-    edge = first.join(several, "seed").select(F.col("first.place").alias("place"), "seed").checkpoint()
-    sought = _scan(docs, length, build_filter(edge, "seed"), build_filter(edge, "place"))
-    sought = sought.join(edge, ["seed", "place"], "left_semi").dropDuplicates(["seed", "place"])
+    several = first.groupBy("seed").count().where("count > 1").select("seed")
+    edge = _stored(first.join(several, "seed", "left_semi").select("seed", "doc", "start"), "edge-spans")
+    sought = _scan(docs, length, build_filter(edge, "seed"), build_filter(edge.select(F.expr(PLACE).alias("place")), "place"))
+    sought = sought.join(edge, ["seed", "doc", "start"], "left_semi").dropDuplicates(["seed", "doc", "start"])
     sought = sought.select("seed", "doc_id", "doc", "start", "count", "anchor", "bytes")
     sought = sought.repartition("seed").sortWithinPartitions("seed", "doc_id", "doc", "start")
     parts = sought.mapInArrow(_edges(length), "doc bigint, start int, stop int")
