@@ -159,19 +159,20 @@ def category_type_conflicts(venues: DataFrame) -> DataFrame:
     )
 
 
-def user_activity_profile(stops: DataFrame) -> DataFrame:
+def user_activity_profile(stops: DataFrame, venues: DataFrame) -> DataFrame:
     """Per user: stops, active calendar days, distinct venues, stops at unknown venues, first and last time.
 
-    ``stops`` is enriched (null cattype marks an unknown venue).  One
-    aggregation with partial combining; the distinct counts are planned by
+    A venue is unknown when ``venues`` has no row for it, whatever that row's
+    category; so is a null venue.  One aggregation with partial combining; the distinct counts are planned by
     Spark as a two-level aggregate, so a very active user is still summed
     across many tasks.
     """
-    return stops.groupBy("user_id").agg(
+    known = venues.select("venue_id").distinct().withColumn("_known", F.lit(True))
+    return stops.join(known, "venue_id", "left").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("stops"),
         F.countDistinct(F.to_date("ts")).alias("active_days"),
         F.countDistinct("venue_id").alias("venues"),
-        F.count(F.when(F.col("cattype").isNull(), 1)).alias("unknown_venue_stops"),
+        F.count(F.when(F.col("_known").isNull(), 1)).alias("unknown_venue_stops"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )

@@ -205,9 +205,8 @@ def prune_decisions(
     max_kmh: float = DEFAULT_MAX_KMH,
     whole_hours: bool = True,
     block: int = DEFAULT_BLOCK,
-    max_rounds: int = 4,
 ) -> DataFrame:
-    return _decide(located, max_kmh, whole_hours, block, max_rounds)[0]
+    return _decide(located, max_kmh, whole_hours, block)[0]
 
 
 def _decide(
@@ -215,7 +214,6 @@ def _decide(
     max_kmh: float,
     whole_hours: bool,
     block: int,
-    max_rounds: int,
 ) -> tuple[DataFrame, bool]:
     """Keep/drop decision for every located stop, with reason and anchor.
 
@@ -229,9 +227,10 @@ def _decide(
     is scanned again from that anchor, reusing the speculative decisions from
     the first stop both scans keep; this repeats only while some block's last
     kept stop changes, which for real trajectories is one or two small rounds.
-    Users within one block are decided in the first pass.  Should a user's
-    blocks still disagree after ``max_rounds`` rounds (long stretches that
-    keep nothing), that user is scanned again in one exact sequential pass.
+    A block that keeps nothing has no anchor to hand on, so the blocks after it
+    take theirs from the last block that kept a stop: a long stay at one venue
+    is settled in as few rounds as a short one.  Users within one block are
+    decided in the first pass.
     Intermediate results are checkpointed to the session's checkpoint folder.
     """
     spark = located.sparkSession
@@ -264,8 +263,9 @@ def _decide(
         .withColumn("_used", F.lit(None).cast(_ANCHOR_TYPE))
         .checkpoint(eager=True)
     )
-    for round_no in range(max_rounds + 1):
-        entering = state.withColumn("_enter", F.lag("_last").over(order))
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    while True:
+        entering = state.withColumn("_enter", F.last("_last", ignorenulls=True).over(earlier))
         todo = (
             entering.where(~F.col("_first") & ~F.col("_enter").eqNullSafe(F.col("_used")))
             .select("user_id", "_blk", "_enter")
@@ -273,8 +273,6 @@ def _decide(
         )
         if todo.isEmpty():
             return decided, True
-        if round_no == max_rounds:
-            break
         redo_rows = (
             rows.join(todo, ["user_id", "_blk"])
             .join(speculative, "id")
@@ -293,7 +291,6 @@ def _decide(
             .unionByName(redone)
             .checkpoint(eager=True)
         )
-        # A redone block that keeps nothing passes its entering anchor on.
         redone_last = _last_kept(redone).withColumnRenamed("_last", "_new")
         state = (
             state.join(todo.withColumn("_redo", F.lit(True)), ["user_id", "_blk"], "left")
@@ -302,15 +299,11 @@ def _decide(
                 "user_id",
                 "_blk",
                 "_first",
-                F.when(F.col("_redo"), F.coalesce("_new", "_enter")).otherwise(F.col("_last")).alias("_last"),
+                F.when(F.col("_redo"), F.col("_new")).otherwise(F.col("_last")).alias("_last"),
                 F.when(F.col("_redo"), F.col("_enter")).otherwise(F.col("_used")).alias("_used"),
             )
             .checkpoint(eager=True)
         )
-    unresolved = todo.select("user_id").distinct()
-    whole = rows.join(unresolved, "user_id", "left_semi").withColumn("_blk", F.lit(0).cast("long"))
-    rescanned = _scan(whole, max_kmh, whole_hours)
-    return decided.join(unresolved, "user_id", "left_anti").unionByName(rescanned), True
 
 
 def prune_trajectories(
@@ -325,7 +318,7 @@ def prune_trajectories(
     With ``keep_first_tpos`` each user's first stop keeps its original
     position while later kept stops still count from 2.
     """
-    decided, multi = _decide(located, max_kmh, whole_hours, block, max_rounds=4)
+    decided, multi = _decide(located, max_kmh, whole_hours, block)
     kept = decided.where("kept")
     if multi:
         # Offset each block's ranks by the stops its user kept in earlier blocks.

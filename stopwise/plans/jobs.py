@@ -91,7 +91,12 @@ def category_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.user_activity_profile(enriched_stops(spark, data_dir))
+    return cleaning.user_activity_profile(stops(spark, data_dir), read_venues(spark, data_dir))
+
+
+def pruned_venue_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between venues on the cleaned trajectories, to compare with those on the raw ones."""
+    return paths.venue_transitions(pruned_stops(spark, data_dir))
 
 
 def leg_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-INTEGER = r"^[+-]?[0-9]+$"
-NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Date, optionally followed by T, clock time with a fraction, and an offset or Z.
-TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(T([0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,9})(Z|[+-][0-9]{2}:[0-9]{2}))?$"
+INTEGER = r"\A[+-]?[0-9]+\z"
+NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# Date, optionally followed by T, clock time with milli- or microseconds, and an offset or Z.
+TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})(T([0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(?:[0-9]{3})?)(Z|[+-][0-9]{2}:[0-9]{2}))?\z"
 
 # How cleaned check-in files write times: wall clock with microseconds.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
@@ -40,8 +40,13 @@ class Parsed:
     quarantine: DataFrame
 
 
+def _text(line: Column) -> Column:
+    """The line without one trailing carriage return."""
+    return F.when(F.endswith(line, F.lit("\r")), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
 def _fields(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, "\r$", ""), "\t", -1)
+    return F.split(_text(line), "\t", -1)
 
 
 def wall_clock(text: Column) -> Column:
@@ -63,13 +68,21 @@ def parse_checkin_lines(lines: DataFrame) -> Parsed:
     ``id``) are skipped; anything else that is not exactly five valid fields
     is quarantined with (file_name, line_no, line, reason).
     """
+    checked = _checked_checkins(lines)
+    good = checked.where(F.col("reason").isNull()).select("line_id", "id", "user_id", "venue_id", "ts", "tpos")
+    bad = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    return Parsed(good, bad)
+
+
+def _checked_checkins(lines: DataFrame) -> DataFrame:
+    """Typed check-in lines with the reason for which a line is bad, null for good ones."""
     f = _fields(F.col("line"))
     staged = lines.select(
         "line_id",
         "file_name",
         "line_no",
         "line",
-        F.regexp_replace("line", "\r$", "").alias("_text"),
+        _text(F.col("line")).alias("_text"),
         f.alias("_f"),
     )
     typed = staged.select(
@@ -89,10 +102,7 @@ def parse_checkin_lines(lines: DataFrame) -> Parsed:
         .when(F.col("ts").isNull(), "bad_time")
         .when(F.col("tpos").isNull(), "bad_tpos")
     )
-    checked = typed.where(~skipped).withColumn("reason", reason)
-    good = checked.where(F.col("reason").isNull()).select("line_id", "id", "user_id", "venue_id", "ts", "tpos")
-    bad = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return Parsed(good, bad)
+    return typed.where(~skipped).withColumn("reason", reason)
 
 
 def load_checkin_lines(lines: DataFrame) -> Parsed:
@@ -171,51 +181,20 @@ def write_checkins_tsv(checkins: DataFrame, path: str, mode: str = "overwrite")
     (user_id, tpos) splits even the busiest user over consecutive files.
     The target folder is replaced by default, so a rerun never duplicates.
     """
-    out = (
-        checkins.repartitionByRange("user_id", "tpos")
-        .sortWithinPartitions("user_id", "tpos")
-        .select(
-            F.col("id").cast("string"),
-            F.col("user_id").cast("string"),
-            F.col("venue_id"),
-            F.date_format("ts", TIME_FORMAT),
-            F.col("tpos").cast("string"),
-        )
-    )
-    (
-        out.write.mode(mode)
-        .option("sep", "\t")
-        .option("lineSep", "\r\n")
-        .option("header", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    fields = [F.col("id").cast("string"), F.col("user_id").cast("string"), F.col("venue_id"), F.date_format("ts", TIME_FORMAT), F.col("tpos").cast("string")]
+    ordered = checkins.repartitionByRange("user_id", "tpos").sortWithinPartitions("user_id", "tpos")
+    # Plain text: the format knows neither quotes nor escapes.
+    lines = ordered.select(F.concat_ws("\t", *[F.coalesce(f, F.lit("")) for f in fields]).alias("value"))
+    lines.write.mode(mode).option("lineSep", "\r\n").text(path)
     return path
 
 
 def read_checkins_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read check-in files with the fixed five-column schema, failing on any bad line."""
-    raw = (
-        spark.read.option("sep", "\t")
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema("id long, user_id long, venue_id string, time string, tpos long")
-        .csv(path)
-    )
-    ts = wall_clock(F.col("time"))
-    bad = F.col("id").isNull() | F.col("user_id").isNull() | F.col("venue_id").isNull() | F.col("tpos").isNull()
-    checked = raw.select("*", ts.alias("ts")).select(
-        "id",
-        "user_id",
-        "venue_id",
-        F.when(bad | F.col("ts").isNull(), F.raise_error(F.concat(F.lit("bad check-in line: "), F.col("time"))))
-        .otherwise(F.col("ts"))
-        .alias("ts"),
-        "tpos",
-    )
-    return checked
+    """Read check-in files by the loading rules, failing on any line that would be quarantined."""
+    checked = _checked_checkins(read_text_lines(spark, path))
+    failure = F.raise_error(F.concat(F.lit("bad check-in line ("), F.col("reason"), F.lit("): "), F.col("line"))).cast("boolean")
+    good = checked.where(F.when(F.col("reason").isNotNull(), failure).otherwise(F.lit(True)))
+    return good.select("id", "user_id", "venue_id", "ts", "tpos")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

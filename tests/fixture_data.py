@@ -1,7 +1,7 @@
-"""A hand-made trajectory set: 8 venues and 58 check-ins for 10 users.
+"""A hand-made trajectory set: 6 venues on one line of latitude and 24 check-ins of 6 users.
 
-Every check-in is at 11:11:11 in 2018; each user exercises one path question
-(round trips, ties, loops, month jumps, times running backwards).
+The stops of a day are two hours apart from 08:00 on.  All venues but the
+airport lie within 45 km, so only moves to and from the airport are too fast.
 """
 
 from __future__ import annotations
@@ -12,51 +12,44 @@ from pyspark.sql import SparkSession
 
 from stopwise.schemas import CHECKINS, VENUES
 
-# (venue_id, category, cattype), all at latitude 0 and longitude 0.
+# (venue_id, category, cattype, longitude); 0.1 degrees are 11 km
 VENUE_ROWS = [
-    ("0", "McDonalds", "Restaurant"),
-    ("1", "Juan", "Home"),
-    ("2", "Aeroparque", "Airport"),
-    ("3", "Ezeiza", "Airport"),
-    ("4", "Hilton", "Hotel"),
-    ("5", "Superchino", "Market"),
-    ("6", "Mati", "Home"),
-    ("7", "YPF", "Station"),
+    ("h", "Maple Flat", "Home", 0.0),
+    ("k", "Oak House", "Home", 0.1),
+    ("s", "North Platform", "Station", 0.2),
+    ("c", "Corner Cafe", "Restaurant", 0.3),
+    ("m", "Green Grocer", "Market", 0.4),
+    ("a", "Regional Airfield", "Airport", 3.0),
 ]
 
-# (user, first tpos, venues in order, dates "MM-DD" one per stop or one for all)
-TRAJECTORIES = [
-    (1, 1, "1 0 5 3 6 1", ["12-01"]),
-    (1, 7, "1 0 5 3 6 1", ["12-02"]),
-    (2, 1, "1 0 5 2 0", ["12-01"]),
-    (3, 6, "2 4 1 0 1 4 3 4", ["12-01"]),
-    (4, 10, "1 6 3", ["12-01", "12-01", "12-02"]),
-    (5, 1, "0 1 6 3", ["12-01"]),
-    (6, 1, "0 1 3 7", ["12-01"]),
-    (7, 1, "0 1 7 3 0", ["12-01"]),
-    (8, 1, "0 1 7 3", ["11-01", "11-11", "12-01", "12-21"]),
-    (9, 1, "0 1 7 3 1 7 3 1 3", ["12-02", "12-03", "12-04", "12-05", "12-03", "12-04", "12-05", "12-04", "12-05"]),
-    (10, 1, "0 1 6 3", ["12-02", "12-03", "12-04", "12-04"]),
+# (user, position of the first stop, day in March 2020: venues in order)
+WALKS = [
+    (21, 1, {5: "hsah"}),  # a round trip by train and plane
+    (22, 4, {5: "hc", 6: "sa"}),  # two days of equal length
+    (23, 1, {6: "ksa", 7: "cc"}),  # one stop repeated
+    (24, 1, {5: "mkmkm"}),  # a loop within a loop
+    (25, 9, {8: "a"}),  # a single stop
+    (26, 1, {9: "hkaca"}),  # two homes, then the airport twice
 ]
 
 
-def at(day: str) -> dt.datetime:
-    month, dom = (int(x) for x in day.split("-"))
-    return dt.datetime(2018, month, dom, 11, 11, 11)
+def at(day: int, stop: int = 0) -> dt.datetime:
+    """The time of a day's stop, counted from 0."""
+    return dt.datetime(2020, 3, day, 8 + 2 * stop)
 
 
 def checkin_rows() -> list[tuple]:
-    rows, next_id = [], 1
-    for user, first, venues, days in TRAJECTORIES:
-        for k, venue in enumerate(venues.split()):
-            day = days[k] if len(days) > 1 else days[0]
-            rows.append((next_id, user, venue, at(day), first + k))
-            next_id += 1
+    rows = []
+    for user, tpos, days in WALKS:
+        for day, venues in days.items():
+            for k, venue in enumerate(venues):
+                rows.append((len(rows) + 1, user, venue, at(day, k), tpos))
+                tpos += 1
     return rows
 
 
 def venues_df(spark: SparkSession):
-    return spark.createDataFrame([(v, c, t, 0.0, 0.0) for v, c, t in VENUE_ROWS], VENUES)
+    return spark.createDataFrame([(v, c, t, 0.0, lon) for v, c, t, lon in VENUE_ROWS], VENUES)
 
 
 def checkins_df(spark: SparkSession):

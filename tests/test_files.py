@@ -112,3 +112,23 @@ def test_quarantine_statements_agree_on_broken_lines(spark):
     checkins = spark.createDataFrame(CHECKIN_LINES, "line_id long, file_name string, line_no long, line string")
     assert sorted(con.execute(VENUE_FILE_QUARANTINE).fetchall()) == sorted(map(tuple, tsv.load_venue_lines(venues).quarantine.collect()))
     assert sorted(con.execute(CHECKIN_FILE_QUARANTINE).fetchall()) == sorted(map(tuple, tsv.load_checkin_lines(checkins).quarantine.collect()))
+
+
+def test_only_one_carriage_return_is_dropped(spark):
+    # Made-up lines that end in two carriage returns or a line break.
+    lines = [(1, "a", 1, "1\t2\tv\t2018-12-01\t3\r\r"), (2, "a", 2, "1\t2\tv\t2018-12-01\t3\n"), (3, "a", 3, "4\t2\tv\t2018-12-01\t3\r")]
+    loaded = tsv.load_checkin_lines(spark.createDataFrame(lines, "line_id long, file_name string, line_no long, line string"))
+    assert [r.id for r in loaded.rows.collect()] == [4]
+    assert [r.reason for r in loaded.quarantine.collect()] == ["bad_tpos", "bad_tpos"]
+    venues = tsv.load_venue_lines(spark.createDataFrame([(1, "v\t\t1\t2\tHome\r\r")], "line_id long, line string"))
+    assert venues.rows.first().cattype == "Home\r"
+
+
+def test_written_ids_load_by_the_loading_rules(spark):
+    ids = ['a"b', '"quoted"', "back\\slash", " space ", "é"]
+    rows = [(i, 1, v, dt.datetime(2018, 12, 1, 8), i) for i, v in enumerate(ids)]
+    path = os.path.join(tempfile.mkdtemp(), "out")
+    tsv.write_checkins_tsv(spark.createDataFrame(rows, "id long, user_id long, venue_id string, ts timestamp_ntz, tpos long"), path)
+    loaded = tsv.read_checkin_files(spark, path)
+    assert sorted(tuple(r) for r in loaded.rows.collect()) == rows and loaded.quarantine.isEmpty()
+    assert sorted(tuple(r) for r in tsv.read_checkins_tsv(spark, path).collect()) == rows

@@ -35,86 +35,80 @@ def rows(df):
 
 
 def test_sequence_starts(stops):
-    assert rows(paths.sequence_starts(stops)) == [(7, 2), (8, 2), (9, 2), (9, 5)]
+    assert rows(paths.sequence_starts(stops)) == [(21, 1), (23, 1)]
 
 
 def test_sequence_starts_by_user(stops):
-    assert rows(paths.sequence_starts_by_user(stops)) == [(7, [2]), (8, [2]), (9, [2, 5])]
+    assert rows(paths.sequence_starts_by_user(stops)) == [(21, [1]), (23, [1])]
 
 
 def test_same_day_pairs(stops):
-    got = sorted((r.user_id, r.start_tpos, r.end_tpos) for r in paths.same_day_pairs(stops).collect())
-    assert got == sorted(
-        [(1, 1, 4), (2, 1, 4), (3, 8, 12), (3, 10, 12), (5, 2, 4), (5, 3, 4), (6, 2, 3), (7, 2, 4), (1, 7, 10), (10, 3, 4)]
-    )
-    for r in paths.same_day_pairs(stops).collect():
-        assert r.start_day == r.end_day
+    found = paths.same_day_pairs(stops).collect()
+    assert sorted((r.user_id, r.start_tpos, r.end_tpos) for r in found) == [(21, 1, 3), (23, 1, 3), (26, 1, 3), (26, 1, 5), (26, 2, 3), (26, 2, 5)]
+    assert all(r.start_day == r.end_day for r in found)
 
 
 def test_same_day_best_path(stops):
-    home_trip = ["Home", "Restaurant", "Market", "Airport", "Home", "Home"]
     assert rows(paths.same_day_best_path(stops)) == [
-        (1, 1, home_trip),
-        (1, 2, home_trip),
-        (2, 1, ["Home", "Restaurant", "Market", "Airport", "Restaurant"]),
-        (3, 1, ["Restaurant", "Home", "Hotel", "Airport", "Hotel"]),
-        (5, 1, ["Restaurant", "Home", "Home", "Airport"]),
-        (6, 1, ["Restaurant", "Home", "Airport", "Station"]),
-        (7, 1, ["Restaurant", "Home", "Station", "Airport", "Restaurant"]),
-        (10, 4, ["Home", "Airport"]),
+        (21, 5, ["Home", "Station", "Airport", "Home"]),
+        (23, 6, ["Home", "Station", "Airport"]),
+        (26, 9, ["Home", "Home", "Airport", "Restaurant", "Airport"]),
     ]
 
 
 def test_daily_round_trips(located):
-    assert rows(paths.daily_round_trips(located)) == [(1, 6), (7, 12), (37, 41), (47, 50), (49, 54)]
+    assert rows(paths.daily_round_trips(located)) == [(1, 4), (12, 13), (14, 18)]
 
 
 def test_closed_paths(stops):
     assert rows(paths.closed_paths(stops)) == [
-        (1, at("12-01"), ["1", "0", "5", "3", "6", "1"]),
-        (1, at("12-02"), ["1", "0", "5", "3", "6", "1"]),
-        (7, at("12-01"), ["0", "1", "7", "3", "0"]),
+        (21, at(5), ["h", "s", "a", "h"]),
+        (23, at(7), ["c", "c"]),
+        (24, at(5), ["m", "k", "m", "k", "m"]),
+        (24, at(5, 2), ["m", "k", "m"]),
+        (26, at(9, 2), ["a", "c", "a"]),
     ]
 
 
 def test_longest_day_span(checkins):
-    def d(s):
-        return at(s).date()
+    def day(n):
+        return at(n).date()
 
     assert rows(paths.longest_day_span(checkins)) == [
-        (1, d("12-01"), 1, 6),
-        (1, d("12-02"), 7, 12),
-        (2, d("12-01"), 1, 5),
-        (3, d("12-01"), 6, 13),
-        (4, d("12-01"), 10, 11),
-        (5, d("12-01"), 1, 4),
-        (6, d("12-01"), 1, 4),
-        (7, d("12-01"), 1, 5),
-        (9, d("12-04"), 3, 8),
-        (9, d("12-05"), 4, 9),
-        (10, d("12-04"), 3, 4),
+        (21, day(5), 1, 4),
+        (22, day(5), 4, 5),
+        (22, day(6), 6, 7),
+        (23, day(6), 1, 3),
+        (24, day(5), 1, 5),
+        (26, day(9), 1, 5),
     ]
 
 
 def test_longest_day_run(stops):
     assert rows(paths.longest_day_run(stops)) == [
-        (1, at("12-01"), "Juan", "Juan"),
-        (1, at("12-02"), "Juan", "Juan"),
-        (2, at("12-01"), "Juan", "McDonalds"),
-        (3, at("12-01"), "Aeroparque", "Hilton"),
-        (4, at("12-01"), "Juan", "Mati"),
-        (5, at("12-01"), "McDonalds", "Ezeiza"),
-        (6, at("12-01"), "McDonalds", "YPF"),
-        (7, at("12-01"), "McDonalds", "McDonalds"),
-        (10, at("12-04"), "Mati", "Ezeiza"),
+        (21, at(5), "Maple Flat", "Maple Flat"),
+        (22, at(5), "Maple Flat", "Corner Cafe"),
+        (22, at(6), "North Platform", "Regional Airfield"),
+        (23, at(6), "Oak House", "Regional Airfield"),
+        (24, at(5), "Green Grocer", "Green Grocer"),
+        (26, at(9), "Maple Flat", "Regional Airfield"),
     ]
 
 
 def test_trajectory_length_and_visits(checkins, stops):
-    lengths = dict(rows(paths.trajectory_length(checkins.withColumnRenamed("id", "checkin_id"))))
-    assert [lengths[u] for u in range(1, 11)] == [12, 5, 13, 12, 4, 4, 5, 4, 9, 4]
-    visits = dict(rows(paths.visit_counts(stops)))
-    assert [visits[u] for u in range(1, 11)] == [2, 1, 2, 1, 1, 1, 1, 1, 3, 1]
+    lengths = rows(paths.trajectory_length(checkins.withColumnRenamed("id", "checkin_id")))
+    assert lengths == [(21, 4), (22, 7), (23, 5), (24, 5), (25, 9), (26, 5)]
+    assert rows(paths.visit_counts(stops)) == [(21, 1), (22, 1), (23, 1), (25, 1), (26, 2)]
+
+
+def test_activity_counts_venues_missing_from_the_catalog(spark, venues):
+    from stopwise.schemas import CHECKINS, VENUES
+
+    # A known venue without a category is not an unknown one; a null venue is.
+    plain = venues.unionByName(spark.createDataFrame([("p", None, None, 0.0, 0.0)], VENUES))
+    data = [(i, 1, v, at(5, i), i) for i, v in enumerate(["h", "p", "zz", None, "p"])]
+    r = cleaning.user_activity_profile(spark.createDataFrame(data, CHECKINS), plain).first()
+    assert (r.stops, r.active_days, r.venues, r.unknown_venue_stops) == (5, 1, 3, 2)
 
 
 def test_subpaths_count_matches_runs(stops):
@@ -126,25 +120,25 @@ def test_subpaths_count_matches_runs(stops):
 
 
 def test_prune(located):
+    # Dropped: flights (3, 8, 11, 22, 24) and the repeated cafe (13).
     kept = pruning.prune_trajectories(located).collect()
-    assert sorted(r.id for r in kept) == [1, 8, 13, 18, 26, 28, 29, 33, 37] + list(range(42, 58))
+    assert sorted(r.id for r in kept) == [1, 2, 4, 5, 6, 7, 9, 10, 12, 14, 15, 16, 17, 18, 19, 20, 21, 23]
     by_user = {}
     for r in kept:
         by_user.setdefault(r.user_id, []).append(r.tpos)
     assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by_user.values())
     first = {r.id: r.tpos for r in pruning.prune_trajectories(located, keep_first_tpos=True).collect()}
-    assert first[18] == 6 and first[26] == 10
     # Later kept stops still count from 2.
-    assert first[28] == 2 and first[42] == 1 and first[43] == 2
+    assert (first[5], first[6], first[7], first[19]) == (4, 2, 3, 9)
 
 
 def test_graph_counts(checkins, venues):
     g = graph.build_graph(checkins, venues)
     labels = dict(rows(g.vertices.groupBy("label").count()))
-    assert labels == {"Stop": 58, "Venue": 8, "Categories": 8, "Category": 6}
+    assert labels == {"Stop": 24, "Venue": 6, "Categories": 6, "Category": 5}
     kinds = dict(rows(g.edges.groupBy("label").count()))
-    assert kinds == {"trajStep": 48, "isVenue": 58, "hasCategory": 8, "subCategoryOf": 8}
-    assert g.vertices.select("id").distinct().count() == 80
+    assert kinds == {"trajStep": 18, "isVenue": 24, "hasCategory": 6, "subCategoryOf": 6}
+    assert g.vertices.select("id").distinct().count() == 41
 
 
 def test_graph_answers_equal_window_answers(checkins, stops, venues):
@@ -159,7 +153,7 @@ def test_day_of_month_merges_months(spark, venues):
     from stopwise.schemas import CHECKINS
 
     # Home on 1 January, Airport on 1 February: one run by day of month only.
-    data = [(1, 1, "1", dt.datetime(2019, 1, 1, 9), 1), (2, 1, "3", dt.datetime(2019, 2, 1, 9), 2)]
+    data = [(1, 1, "h", dt.datetime(2019, 1, 1, 9), 1), (2, 1, "a", dt.datetime(2019, 2, 1, 9), 2)]
     stops = cleaning.enrich(spark.createDataFrame(data, CHECKINS), venues)
     assert rows(paths.same_day_best_path(stops)) == [(1, 1, ["Home", "Airport"])]
     assert rows(paths.same_day_best_path(stops, day_key="date")) == []
@@ -170,16 +164,16 @@ def test_null_cattype_kept_in_paths(spark, venues):
     from stopwise.schemas import CHECKINS
 
     # Home, an unknown venue, Airport on one day: the null stays in the path.
-    data = [(1, 1, "1", at("12-01"), 1), (2, 1, "zz", at("12-01"), 2), (3, 1, "3", at("12-01"), 3)]
+    data = [(1, 1, "h", at(5), 1), (2, 1, "zz", at(5), 2), (3, 1, "a", at(5), 3)]
     stops = cleaning.enrich(spark.createDataFrame(data, CHECKINS), venues)
-    assert rows(paths.same_day_best_path(stops)) == [(1, 1, ["Home", None, "Airport"])]
+    assert rows(paths.same_day_best_path(stops)) == [(1, 5, ["Home", None, "Airport"])]
 
 
 def test_gaps_break_sequence_starts_only(spark, venues):
     from stopwise.schemas import CHECKINS
 
     # Home, Station, Airport at tpos 1, 2, 4: consecutive stops but not consecutive positions.
-    data = [(1, 1, "1", at("12-01"), 1), (2, 1, "7", at("12-01"), 2), (3, 1, "3", at("12-01"), 4)]
+    data = [(1, 1, "h", at(5), 1), (2, 1, "s", at(5), 2), (3, 1, "a", at(5), 4)]
     stops = cleaning.enrich(spark.createDataFrame(data, CHECKINS), venues)
     assert rows(paths.sequence_starts(stops)) == []
     assert rows(paths.sequence_starts_by_user(stops)) == [(1, [1])]
@@ -189,8 +183,8 @@ def test_closed_path_needs_the_longest(spark, venues):
     from stopwise.schemas import CHECKINS
 
     # Venues x, y, z, y on one day at distinct times: from y the longest piece closes.
-    data = [(i + 1, 1, v, dt.datetime(2018, 12, 1, 8 + i), i + 1) for i, v in enumerate(["0", "1", "5", "1"])]
+    data = [(i + 1, 1, v, dt.datetime(2018, 12, 1, 8 + i), i + 1) for i, v in enumerate(["c", "h", "m", "h"])]
     stops = cleaning.enrich(spark.createDataFrame(data, CHECKINS), venues)
-    assert rows(paths.closed_paths(stops)) == [(1, dt.datetime(2018, 12, 1, 9), ["1", "5", "1"])]
+    assert rows(paths.closed_paths(stops)) == [(1, dt.datetime(2018, 12, 1, 9), ["h", "m", "h"])]
     located = cleaning.locate(spark.createDataFrame(data, CHECKINS), venues)
     assert rows(paths.daily_round_trips(located)) == []

@@ -18,20 +18,20 @@ def test_dense_number_over_many_partitions(spark):
 
 def test_pattern_shapes(spark):
     g = graph.build_graph(checkins_df(spark), venues_df(spark))
-    lone = graph.match_pattern(g, {"s": graph.Node("Stop", F.col("user_id") == 9)}, [])
-    assert lone.count() == 9
+    lone = graph.match_pattern(g, {"s": graph.Node("Stop", F.col("user_id") == 26)}, [])
+    assert lone.count() == 5
     step = graph.match_pattern(g, {"s": graph.Node("Stop")}, [("s", "trajStep", "t")])
-    assert step.count() == 48
-    one_hop = graph.match_pattern(g, {"s": graph.Node("Stop"), "v": graph.Node("Venue", F.col("name") == "3")}, [("s", "isVenue", "v")])
-    assert one_hop.count() == 12
+    assert step.count() == 18
+    one_hop = graph.match_pattern(g, {"s": graph.Node("Stop"), "v": graph.Node("Venue", F.col("name") == "a")}, [("s", "isVenue", "v")])
+    assert one_hop.count() == 6
     untyped = graph.match_pattern(
         g,
-        {"s": graph.Node("Stop"), "x": graph.Node(), "k": graph.Node("Categories", F.col("name") == "Ezeiza")},
+        {"s": graph.Node("Stop"), "x": graph.Node(), "k": graph.Node("Categories", F.col("name") == "Regional Airfield")},
         [("x", None, "k"), ("s", None, "x")],
     )
-    assert untyped.count() == 12
+    assert untyped.count() == 6
     same = graph.match_pattern(g, {"a": graph.Node("Stop"), "b": graph.Node("Stop")}, [("a", "trajStep", "b"), ("a", "trajStep", "b")])
-    assert same.count() == 48
+    assert same.count() == 18
 
 
 def test_ids_unique_and_edges_resolve(spark):

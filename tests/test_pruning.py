@@ -138,3 +138,14 @@ def test_prune_ignores_arrow_batch_size(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     assert small == base == blocked
+
+
+def test_long_stay_is_settled_in_few_rounds(spark, venues, monkeypatch):
+    # One user stays at venue a over 50 blocks of 4 positions, then moves on.
+    start = dt.datetime(2020, 1, 1)
+    rows = [(i, 1, "a" if i < 200 else "bd"[i % 2], start + dt.timedelta(hours=5 * i), i) for i in range(210)]
+    located = cleaning.locate(spark.createDataFrame(rows, CHECKINS), venues)
+    scans, scan = [], pruning._scan
+    monkeypatch.setattr(pruning, "_scan", lambda *a: scans.append(1) or scan(*a))
+    kept = sorted(r.id for r in pruning.prune_decisions(located, block=4).where("kept").collect())
+    assert kept == [0, *range(200, 210)] and len(scans) <= 4

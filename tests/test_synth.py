@@ -23,7 +23,7 @@ def test_counts_and_keys(generated):
     assert len(per_day) == 40 * 4
     assert all(1 <= r["count"] <= 6 for r in per_day)
     assert {r.user_id for r in rows} == set(range(40))
-    assert {r.venue_id for r in rows} <= {str(i) for i in range(8)}
+    assert {r.venue_id for r in rows} <= set("hkscma")
 
 
 def test_positions_follow_time(generated):
