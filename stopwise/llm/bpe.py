@@ -23,7 +23,7 @@ from stopwise.llm.word_hashes import blocks
 #: A word yields up to (bytes^2 / 2) rows over all turns; longer words are left to the tiktoken library.
 LONGEST_WORD = 500
 #: Rows over all turns that one query may make.
-TURN_ROWS = 3_000_000
+TURN_ROWS = 1_000_000
 
 # A pair is one number: its rank, then its place, then how far its second token is, so that
 # the least number of a word is its leftmost pair of least rank.
@@ -66,7 +66,7 @@ def merge_table(ranks: dict[bytes, int]) -> pa.Table:
 def connect() -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET threads = 1")
-    con.execute("SET memory_limit = '400MB'")
+    con.execute("SET memory_limit = '250MB'")
     return con
 
 
@@ -127,7 +127,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for batch in batches:
             numbers = Numbers()
             number = numbers.__getitem__
-            docs_ = [np.array([number(w) for w in split(t or "")], dtype=np.int32) for t in batch.column("text").to_pylist()]
+            docs_ = []
+            for at in range(0, batch.num_rows, 500):  # few texts at once are held as strings
+                for text in batch.column("text").slice(at, 500).to_pylist():
+                    docs_.append(np.array([number(w) for w in split(text or "")], dtype=np.int32))
             tokens, first = encode_words(con, [w.encode() for w in numbers], shared.value[0])
             del numbers, number
             for at in range(0, len(docs_), 1000):
