@@ -168,12 +168,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     member = sets.select("set_key", "n", F.xxhash64("n", "prefix").alias("group"), "prefix")
     group = member.groupBy("group", "n").agg(F.min(F.struct("set_key", "prefix")).alias("head"))
     group = group.select("group", "n", F.col("head.set_key").alias("head"), F.col("head.prefix").alias("prefix"))
-    entry = group.select("group", "n", "head", F.posexplode("prefix").alias("pos", "shingle"))
+    entry = group.select("group", "n", F.posexplode("prefix").alias("pos", "shingle"))
     center = entry.groupBy("shingle").agg(
-        F.min(F.struct("pos", "head", "n", "group")).alias("c"), F.count(F.lit(1)).alias("groups")
+        F.min(F.struct("pos", "group", "n")).alias("c"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1")
     fits = f"least(n - pos, c.n - c.pos) >= {_needed('n', 'c.n', percent)}"
-    met = entry.join(center, "shingle").where("group != c.group").where(fits).select(F.col("c.head").alias("a"), "group")
+    met = entry.join(center, "shingle").where("group != c.group").where(fits).select(F.col("c.group").alias("center"), "group")
+    met = met.distinct().join(group.select(F.col("group").alias("center"), F.col("head").alias("a")), "center").select("a", "group")
     own = group.select(F.col("head").alias("a"), "group")
     pairs = met.unionByName(own).distinct().join(member.select("group", F.col("set_key").alias("b")), "group")
     pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
@@ -182,7 +183,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     # Turn 2: what shares a prefix shingle but is not in one component yet.
     placed = sets.join(tied.withColumnRenamed("node", "set_key"), "set_key", "left")
-    placed = placed.select("set_key", "n", F.coalesce("component", "set_key").alias("component"), F.posexplode("prefix").alias("pos", "shingle"))
+    # Postings carry short hashes of keys; a pair that two keys share is only verified once more.
+    component = F.xxhash64(F.coalesce("component", "set_key")).alias("component")
+    placed = placed.select(F.xxhash64("set_key").alias("short"), "n", component, F.posexplode("prefix").alias("pos", "shingle"))
+    full = sets.select("set_key", F.xxhash64("set_key").alias("short"))
     main = (
         placed.groupBy("shingle")
         .agg(F.min(F.struct("pos", "component")).alias("m"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -194,8 +198,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     fits = f"least(x.n - x.pos, y.n - y.pos) >= {_needed('x.n', 'y.n', percent)}"
     rest = (
         left.join(open_.alias("y"), F.expr(f"x.shingle = y.shingle and x.component != y.component and {fits}"))
-        .select(F.least("x.set_key", "y.set_key").alias("a"), F.greatest("x.set_key", "y.set_key").alias("b"))
+        .select(F.least("x.short", "y.short").alias("p"), F.greatest("x.short", "y.short").alias("q"))
         .distinct()
+        .join(full.select(F.col("short").alias("p"), F.col("set_key").alias("k")), "p")
+        .join(full.select(F.col("short").alias("q"), F.col("set_key").alias("l")), "q")
+        .select(F.least("k", "l").alias("a"), F.greatest("k", "l").alias("b"))
         .join(pairs, ["a", "b"], "left_anti")
     )
     links = links.unionByName(_verified(docs, sets, rest, width, percent))
