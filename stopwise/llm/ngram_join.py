@@ -96,6 +96,34 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(sign, schema)
 
 
+def _meeting(signed: DataFrame) -> DataFrame:
+    """Add ``group``, and keep of each prefix the ``(pos, shingle)`` that another document's prefix may have too.
+
+    Most rare shingles occur once in a corpus and can meet no partner.  They
+    are counted by Spark and left out through a bitmap of fixed size, which
+    may let some of them pass but never loses one that is shared.
+    """
+    several = signed.select(F.explode("prefix").alias("shingle")).groupBy("shingle").count().where("count > 1")
+    shared = signed.sparkSession.sparkContext.broadcast(build_filter(several, "shingle"))
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("prefix")
+            first = lists.offsets.to_numpy()
+            flat = lists.flatten().to_numpy()
+            place = np.arange(len(flat)) - np.repeat(first[:-1] - first[0], np.diff(first))
+            keep = passes(shared.value, flat)
+            bounds = np.concatenate([[0], np.cumsum(keep)])[first - first[0]]
+            pairs = pa.StructArray.from_arrays([pa.array(place[keep].astype(np.int32)), pa.array(flat[keep])], names=["pos", "shingle"])
+            pruned = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pairs)
+            others = [c for c in batch.schema.names if c != "prefix"]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in others], pruned], names=[*others, "prefix"])
+
+    rows = signed.select("doc_id", "n", "set_key", "bins", F.xxhash64("n", "prefix").alias("group"), "prefix")
+    schema = "doc_id bigint, n bigint, set_key binary, bins array<int>, group bigint, prefix array<struct<pos:int,shingle:bigint>>"
+    return rows.mapInArrow(prune, schema)
+
+
 def _needed(n: str, m: str, percent: int) -> str:
     """Least number of shared shingles that links sets of these sizes, in SQL."""
     return f"ceil({percent} * ({n} + {m}) / {100 + percent}D)"
@@ -162,13 +190,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = signatures(docs, width, percent).checkpoint()
     filled = signed.where("n > 0 and doc_id is not null")
     # Equal sets are one entry from here on, so copies cost nothing in the join.
-    sets = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bins").alias("bins"), F.first("prefix").alias("prefix")).checkpoint()
+    same = [F.first(c).alias(c) for c in ("n", "bins", "group", "prefix")]
+    sets = _meeting(filled).groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), *same).checkpoint()
 
     # Turn 1: groups of equal size and prefix; each shingle's groups against its most central one.
-    member = sets.select("set_key", "n", F.xxhash64("n", "prefix").alias("group"), "prefix")
+    member = sets.select("set_key", "n", "group", "prefix")
     group = member.groupBy("group", "n").agg(F.min(F.struct("set_key", "prefix")).alias("head"))
     group = group.select("group", "n", F.col("head.set_key").alias("head"), F.col("head.prefix").alias("prefix"))
-    entry = group.select("group", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    entry = group.select("group", "n", F.inline("prefix"))
     center = entry.groupBy("shingle").agg(
         F.min(F.struct("pos", "group", "n")).alias("c"), F.count(F.lit(1)).alias("groups")
     ).where("groups > 1")
@@ -185,7 +214,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     placed = sets.join(tied.withColumnRenamed("node", "set_key"), "set_key", "left")
     # Postings carry short hashes of keys; a pair that two keys share is only verified once more.
     component = F.xxhash64(F.coalesce("component", "set_key")).alias("component")
-    placed = placed.select(F.xxhash64("set_key").alias("short"), "n", component, F.posexplode("prefix").alias("pos", "shingle"))
+    placed = placed.select(F.xxhash64("set_key").alias("short"), "n", component, F.inline("prefix"))
     full = sets.select("set_key", F.xxhash64("set_key").alias("short"))
     main = (
         placed.groupBy("shingle")
