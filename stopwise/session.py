@@ -10,8 +10,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime settings that the operators are designed around: adaptive execution
 # re-plans joins from measured sizes and splits skewed shuffle partitions.
@@ -74,3 +76,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one job run."""
     return os.path.join(checkpoint_dir(spark), "stopwise", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Frames made and run in this block let go of their shuffle files when they are done.
+
+    Shuffle files otherwise stay on the executors' disks until the garbage
+    collector of Spark's driver finds their plan, so a job of many steps would
+    hold the sum of all its shuffles.  Use it for results that are stored and
+    read back, since a frame that runs again has to shuffle again.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the shared folder and free the disk that its shuffles took."""
+    checkpoint_dir(df.sparkSession)
+    with brief_shuffles(df.sparkSession):
+        # A frame keeps the setting under which it was made, hence the new one.
+        return df.select("*").checkpoint()
