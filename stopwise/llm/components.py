@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.session import checkpoint_dir
+from stopwise.session import settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,11 +16,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     turns.  Labels only fall, and the loop ends when none does.  Labels are
     checkpointed each turn, and never leave the executors.
     """
-    checkpoint_dir(links.sparkSession)
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.where("a != b").distinct().checkpoint()
+    both = settle(both.where("a != b").distinct())
     labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-    labels = labels.select("node", F.least("node", "near").alias("component")).checkpoint()
+    labels = settle(labels.select("node", F.least("node", "near").alias("component")))
     while True:
         near = (
             both.join(labels, both.b == labels.node)
@@ -32,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         upper = labels.select(F.col("node").alias("component"), F.col("component").alias("upper"))
         fresh = hooked.join(upper, "component").select("node", "was", F.least("component", "upper").alias("component"))
-        fresh = fresh.checkpoint()
+        fresh = settle(fresh)
         changed = fresh.where("component != was").limit(1).count()
         labels = fresh.select("node", "component")
         if not changed:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.llm.word_hashes import blocks, text_bytes, words
-from stopwise.session import checkpoint_dir
+from stopwise.session import settle
 
 #: No word or byte sequence rarer than this is held in memory, so a table has at most 2^20 entries.
 SHARE = 2.0**-20
@@ -159,15 +159,14 @@ def score(docs: DataFrame, training: DataFrame, prior: float = 0.1) -> DataFrame
     likely, and ``base_score`` is log10 of one for each token.
     """
     spark = docs.sparkSession
-    checkpoint_dir(spark)
-    counted = count_words(training).checkpoint()
+    counted = settle(count_words(training))
     ends = training.count()
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
     common = counted.where(F.col("n") >= total * SHARE).toArrow()
     order = np.argsort(common["word"].to_numpy())
     held = (common["word"].to_numpy()[order], common["n"].to_numpy()[order])
-    shared = spark.sparkContext.broadcast((held, byte_levels(count_grams(training).checkpoint())))
+    shared = spark.sparkContext.broadcast((held, byte_levels(settle(count_grams(training)))))
     end_value = float(np.log10(ends + prior))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +196,7 @@ def score(docs: DataFrame, training: DataFrame, prior: float = 0.1) -> DataFrame
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, sum double, score double, rare array<bigint>"
     rows = docs.select("doc_id", "text").mapInArrow(run, schema)
     # The row number is fixed by the checkpoint, since ids may repeat or be null.
-    rows = rows.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    rows = settle(rows.withColumn("row", F.monotonically_increasing_id()))
     rare = rows.select("row", F.explode("rare").alias("word")).join(counted, "word", "left")
     known = F.coalesce("n", F.lit(0))
     rare = rare.groupBy("row").agg(F.sum(F.log10(known + prior)).alias("more"), F.count("n").alias("more_known"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from stopwise.llm.components import connected_components
 from stopwise.llm.key_filter import build_filter, passes
 from stopwise.llm.word_hashes import mix, shingle_sets, text_bytes
-from stopwise.session import checkpoint_dir
+from stopwise.session import settle
 
 #: Entries of the table of shingle counts (4 MB on each executor).
 COUNT_BUCKETS = 1 << 19
@@ -136,12 +136,11 @@ def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, pe
         return sets.select(*[F.col(c).alias(f"{c}_{x}") for c in ("n", "bins", "doc_id")], F.col("set_key").alias(x))
 
     apart = "aggregate(zip_with(bins_a, bins_b, (x, y) -> abs(x - y)), 0, (s, x) -> s + x)"
-    close = (
+    close = settle(
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
         .where(f"{apart} <= n_a + n_b - 2 * {_needed('n_a', 'n_b', percent)}")
         .select("a", "b", "n_a", "n_b", "doc_id_a", "doc_id_b")
-        .checkpoint()
     )
     ends = close.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id"))
     wanted = docs.sparkSession.sparkContext.broadcast(build_filter(ends, "doc_id"))
@@ -163,13 +162,12 @@ def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, pe
     schema = "doc_id bigint, set_key binary, shingles array<bigint>"
     found = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(whole_sets, schema)
     keys = close.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    found = found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]).select("set_key", "shingles").checkpoint()
-    return (
+    found = settle(found.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]).select("set_key", "shingles"))
+    return settle(
         close.join(found.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a")), "a")
         .join(found.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b")), "b")
         .where(f"size(array_intersect(of_a, of_b)) >= {_needed('n_a', 'n_b', percent)}")
         .select("a", "b")
-        .checkpoint()
     )
 
 
@@ -186,12 +184,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shingle.  Rows without a ``doc_id`` are returned with a null component and
     link nothing.  Rows that repeat a ``doc_id`` are judged by their own text.
     """
-    checkpoint_dir(docs.sparkSession)
-    signed = signatures(docs, width, percent).checkpoint()
+    signed = settle(signatures(docs, width, percent))
     filled = signed.where("n > 0 and doc_id is not null")
     # Equal sets are one entry from here on, so copies cost nothing in the join.
     same = [F.first(c).alias(c) for c in ("n", "bins", "group", "prefix")]
-    sets = _meeting(filled).groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), *same).checkpoint()
+    sets = settle(_meeting(filled).groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), *same))
 
     # Turn 1: groups of equal size and prefix; each shingle's groups against its most central one.
     member = sets.select("set_key", "n", "group", "prefix")
@@ -206,7 +203,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     met = met.distinct().join(group.select(F.col("group").alias("center"), F.col("head").alias("a")), "center").select("a", "group")
     own = group.select(F.col("head").alias("a"), "group")
     pairs = met.unionByName(own).distinct().join(member.select("group", F.col("set_key").alias("b")), "group")
-    pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    pairs = settle(pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = _verified(docs, sets, pairs, width, percent)
     tied = connected_components(links)
 
@@ -222,7 +219,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .where("low != high")
         .select("shingle", F.col("m.component").alias("main"))
     )
-    open_ = placed.join(main, "shingle").checkpoint()
+    open_ = settle(placed.join(main, "shingle"))
     left = open_.where("component != main").alias("x")
     fits = f"least(x.n - x.pos, y.n - y.pos) >= {_needed('x.n', 'y.n', percent)}"
     rest = (
@@ -263,7 +260,9 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80)
     found = near_duplicates(docs, width, percent)
     linked = F.expr("n_shingles > 0 and doc_id is not null")
     one = found.where(linked).groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("one")).select("one.*")
-    stay = one.unionByName(found.where(~linked).select("doc_id", "text_hash")).distinct()
-    rows = docs.withColumn("_text_hash", F.xxhash64("text")).alias("d")
-    rows = rows.join(stay.alias("s"), F.expr("d.doc_id <=> s.doc_id and d._text_hash = s.text_hash"), "left_semi")
-    return rows.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    stay = settle(one.unionByName(found.where(~linked).select("doc_id", "text_hash")).distinct())
+    # Whole texts are shuffled once: repeated rows fall and the join meets its keys in one dealing of the rows.
+    key = [F.coalesce("doc_id", F.lit(0)).alias("id"), F.isnull("doc_id").alias("no_id")]
+    rows = docs.select(*key, F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    names = ["id", "no_id", "text_hash"]
+    return rows.dropDuplicates(names).join(stay.select(*key, "text_hash"), names, "left_semi").select("row.*")

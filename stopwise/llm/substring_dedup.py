@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stopwise.llm.key_filter import build_filter, passes
 from stopwise.llm.word_hashes import blocks, mix, powers, prefix_hashes, span_hashes, text_bytes
-from stopwise.session import scratch_path
+from stopwise.session import brief_shuffles, scratch_path
 
 #: Bytes of an anchor.
 SEED = 20
@@ -221,7 +221,8 @@ def _edges(length: int):
 def _stored(rows: DataFrame, name: str) -> DataFrame:
     """The rows, written once as a compressed table in the shared folder."""
     path = scratch_path(rows.sparkSession, name)
-    rows.write.parquet(path)
+    with brief_shuffles(rows.sparkSession):
+        rows.select("*").write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
