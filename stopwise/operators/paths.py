@@ -107,26 +107,35 @@ def same_day_best_path(
     first origin before the first destination.  Extending a candidate to the
     run's end keeps it a candidate and makes it greater, so only suffixes are
     compared.  Order: element by element in binary string order, null above
-    every string, a proper prefix smaller.  Each run is gathered once; runs
-    lacking either cattype are dropped before any suffix is built.
+    every string, a proper prefix smaller.  A suffix qualifies when the next
+    of the two cattypes is the origin and a destination follows.  Each run is
+    gathered once and holds one best suffix at a time, whatever its length.
     """
     runs = with_runs(stops, day_key)
+    onwards = Window.partitionBy(*RUN_KEY).orderBy(F.desc("tpos")).rowsBetween(Window.unboundedPreceding, 0)
+    at_destination = F.col("cattype") == destination
+    origin_next = F.when(at_destination, False).when(F.col("cattype") == origin, True)
+    starts = F.last(origin_next, ignorenulls=True).over(onwards) & F.max(at_destination).over(onwards)
     arrays = (
-        runs.groupBy(*RUN_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("tpos", "cattype"))).alias("_a"))
-        .select("user_id", "dkey", F.transform("_a", lambda x: x["cattype"]).alias("_v"))
-        .where((F.array_position("_v", origin) > 0) & (F.array_position("_v", destination) > 0))
-    )
-    suffixes = arrays.select(
-        "user_id", "dkey", "_v", F.explode(F.sequence(F.lit(1), F.size("_v"))).alias("_i")
-    ).select("user_id", "dkey", F.slice("_v", F.col("_i"), F.size("_v") - F.col("_i") + 1).alias("_s"))
-    first_o = F.array_position("_s", origin)
-    first_d = F.array_position("_s", destination)
-    best = (
-        suffixes.where((first_o > 0) & (first_d > 0) & (first_o < first_d))
-        .groupBy("user_id", "dkey")
-        .agg(F.max(_null_last(F.col("_s"))).alias("_best"))
+        runs.select(*RUN_KEY, "tpos", "cattype", F.coalesce(starts, F.lit(False)).alias("_starts"))
+        .groupBy(*RUN_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("tpos", "cattype", "_starts"))).alias("_a"))
+        .where(F.exists("_a", lambda x: x["_starts"]))
     )
+    values = _null_last(F.transform("_a", lambda x: x["cattype"]))
+    places = F.transform("_a", lambda x, i: F.struct((i + 1).alias("i"), x["_starts"].alias("starts")))
+
+    def greater(held: Column, place: Column) -> Column:
+        """The best suffix so far or the one from ``place``; most lose by their first cattype alone."""
+        loses = F.get(held["all"], place["i"] - 1) < F.get(held["best"], F.lit(0))
+        suffix = F.slice(held["all"], place["i"], F.size(held["all"]))
+        best = F.when(loses, held["best"]).otherwise(F.greatest(held["best"], suffix))
+        return F.struct(held["all"].alias("all"), best.alias("best"))
+
+    # The run's values travel with the best suffix, so that they are made once and not at every step.
+    held = F.struct(values.alias("all"), F.slice(values, 1, 0).alias("best"))
+    greatest = F.aggregate(F.filter(places, lambda x: x["starts"]), held, greater, lambda x: x["best"])
+    best = arrays.select("user_id", "dkey", greatest.alias("_p")).groupBy("user_id", "dkey").agg(F.max("_p").alias("_best"))
     day_name = "day_of_month" if day_key == "day_of_month" else "day"
     return best.select(
         "user_id",
@@ -153,29 +162,28 @@ def daily_round_trips(located: DataFrame) -> DataFrame:
 def closed_paths(stops: DataFrame, day_key: str = "day_of_month") -> DataFrame:
     """Longest run pieces per (user, start time) that end at their first venue.
 
-    From any start the longest piece is the run's suffix, so each run is
-    gathered once and every stop yields one candidate: its suffix length and,
-    only when the suffix closes on its first venue, the venue path.  Stops
-    with equal times share a group, so the longest per (user_id, start_ts) is
-    kept with a window over those small groups.
+    From any start the longest piece is the run's suffix, so lengths and
+    closing venues follow from each run's last stop.  Stops with equal times
+    share a group, and the longest per (user_id, start_ts) is kept with a
+    window over those small groups.  Only then are paths cut, and only for
+    the starts that won.
     """
-    runs = with_runs(stops, day_key)
-    arrays = runs.groupBy(*RUN_KEY).agg(F.sort_array(F.collect_list(F.struct("tpos", "ts", "venue_id"))).alias("_a"))
-    elems = arrays.select("user_id", "_a", F.posexplode("_a").alias("_i", "_s")).withColumn(
-        "_len", F.size("_a") - F.col("_i")
-    )
-    last = F.element_at("_a", -1)["venue_id"]
-    closes = F.col("_s.venue_id").isNotNull() & (F.col("_s.venue_id") == last)
-    candidates = elems.where(F.col("_len") >= 2).select(
-        "user_id",
-        F.col("_s.ts").alias("start_ts"),
-        "_len",
-        F.when(closes, F.transform(F.slice("_a", F.col("_i") + 1, F.col("_len")), lambda x: x["venue_id"])).alias("path"),
-    )
-    longest = candidates.withColumn("_best", F.max("_len").over(Window.partitionBy("user_id", "start_ts")))
-    return longest.where((F.col("_len") == F.col("_best")) & F.col("path").isNotNull()).select(
-        "user_id", "start_ts", "path"
+    runs = with_runs(stops, day_key).select(*RUN_KEY, "tpos", "ts", "venue_id")
+    end = F.max(F.struct("tpos", "venue_id")).over(Window.partitionBy(*RUN_KEY))
+    more = F.col("_end.tpos") - F.col("tpos")
+    longest = F.max(more).over(Window.partitionBy("user_id", "ts"))
+    wins = (more > 0) & (more == longest) & (F.col("venue_id") == F.col("_end.venue_id"))
+    arrays = (
+        runs.withColumn("_end", end)
+        .select(*RUN_KEY, "tpos", "ts", "venue_id", F.coalesce(wins, F.lit(False)).alias("_wins"))
+        .groupBy(*RUN_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("tpos", "ts", "venue_id", "_wins"))).alias("_a"))
+        .where(F.exists("_a", lambda x: x["_wins"]))
+        .select("user_id", F.transform("_a", lambda x: x["venue_id"]).alias("_v"), F.col("_a")[0]["tpos"].alias("_first"), "_a")
     )
+    won = arrays.select("user_id", "_v", "_first", F.explode(F.filter("_a", lambda x: x["_wins"])).alias("_s"))
+    place = (F.col("_s.tpos") - F.col("_first") + 1).cast("int")
+    return won.select("user_id", F.col("_s.ts").alias("start_ts"), F.slice("_v", place, F.size("_v")).alias("path"))
 
 
 def longest_day_span(checkins: DataFrame) -> DataFrame:

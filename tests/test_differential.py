@@ -59,3 +59,25 @@ def test_answers_ignore_shuffle_partitions(spark, stops):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert again == base
+
+
+def test_long_runs_need_no_quadratic_memory(spark):
+    """One user's 4,000 consecutive stops of one day; copies of every suffix would hold 8 million values."""
+    n = 4_000
+    labels = [["Home", "Station", "Home", "Cafe"][i % 4] for i in range(n - 1)] + ["Airport"]
+    day = spark.range(n).select(
+        F.lit(1).alias("user_id"),
+        F.col("id").alias("tpos"),
+        F.timestamp_seconds(F.col("id") + 1_500_012_000).alias("ts"),
+        F.when(F.col("id") % (n - 1) == 0, "square").otherwise(F.col("id").cast("string")).alias("venue_id"),
+        F.when(F.col("id") == n - 1, "Airport")
+        .otherwise(F.element_at(F.array(*map(F.lit, labels[:4])), (F.col("id") % 4 + 1).cast("int")))
+        .alias("cattype"),
+    )
+    best = []
+    for i in range(n - 1):
+        if labels[i] == "Station":
+            best = max(best, labels[i:])
+    assert [r.path for r in paths.same_day_best_path(day, day_key=None).collect()] == [best]
+    (closed,) = paths.closed_paths(day, day_key=None).collect()
+    assert closed.path == ["square", *map(str, range(1, n - 1)), "square"]
