@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -49,6 +49,34 @@ def test_byte_probabilities_add_up(spark):
     assert like > unlike / 4
 
 
+def byte_probability(counts, context, byte):
+    """Partial matching in plain steps: ``counts[context][byte]``, with escape to the context one byte shorter."""
+    shorter = (lambda b: byte_probability(counts, context[1:], b)) if context else (lambda b: 1 / 256)
+    seen = counts[context]
+    if not seen:
+        return shorter(byte)
+    room = sum(seen.values()) + len(seen)
+    return seen[byte] / room if byte in seen else len(seen) / room * shorter(byte) / (1 - sum(map(shorter, seen)))
+
+
+@pytest.mark.parametrize("share, chunk", [(lm.SHARE, lm.CHUNK), (0.01, 50), (2.0, 1)])
+def test_rare_byte_sequences_keep_their_probabilities(spark, monkeypatch, share, chunk):
+    monkeypatch.setattr(lm, "SHARE", share)
+    monkeypatch.setattr(lm, "CHUNK", chunk)
+    rnd = random.Random(5)
+    train = [" ".join(rnd.choice(["the", "then", "and"]) for _ in range(20)) for _ in range(40)] + ["Zoë Quixley", "Ünal then"]
+    texts = [*train, "Zoë and Quix", "0#the", "", "Ünal Ünal"]
+    counts = defaultdict(Counter)
+    cut = lambda t: [(x[i : i + 4], x[i + 4]) for x in [b"\xff" * 4 + t.encode() + b"\xff"] for i in range(len(x) - 4)]
+    for context, byte in (g for t in train for g in cut(t)):
+        for k in range(5):
+            counts[context[k:]][byte] += 1
+    make = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in lm.score(make(texts), make(train)).collect()}
+    want = {i: sum(math.log10(byte_probability(counts, *g)) for g in cut(t)) for i, t in enumerate(texts)}
+    assert got == pytest.approx(want, abs=1e-3)
+
+
 def test_no_training_text(spark):
     docs = spark.createDataFrame([(1, "ab")], "doc_id bigint, text string")
     r = lm.score(docs, docs.limit(0)).first()
