@@ -3,9 +3,10 @@
 Known shapes are found by pattern.  Other long tokens are read in the densest
 encoding that fits them and put to a battery of tests: whether their symbols
 are as uniform as random ones, and whether runs and neighbouring symbols show
-order.  The longer a token, the surer the answer; control of the false
-discovery rate over all tokens of the corpus turns that into a decision, so
-short tokens are reported only if the evidence suffices.
+order.  How often symbols repeat in ordinary tokens is learned from the corpus.
+The longer a token, the surer the answer; control of the false discovery rate
+over all tokens of the corpus turns that into a decision, so short tokens are
+reported only if the evidence suffices.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.session import checkpoint_dir
+from stopwise.session import checkpoint_dir, settle
 
 #: kind: (pattern, group that must be long enough, its least length), in order of report.
 SHAPES = {
@@ -24,7 +25,8 @@ SHAPES = {
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
 KINDS = [*SHAPES, "random"]
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
+#: Long tokens, but for rules drawn with signs alone.
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{16,}"
 #: Encodings by rising size; a token has the first whose symbols cover it.
 ENCODINGS = {
     "^[0-9]+$": "0123456789",
@@ -58,20 +60,14 @@ def _spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 1
 
 
 def _evidence(token: Column) -> Column:
-    """Upper bound on the chance of a token this uniform if its symbols were ordered text; 1 when a test finds order.
-
-    Uniformity compares how many pairs of symbols are equal (the chi-squared
-    statistic is a linear function of that count) with text whose symbols
-    collide twice as often as random ones, by the Chernoff bound.
-    """
+    """``(k, pairs, equal, ordered)``: the size of the token's alphabet, how many pairs of symbols it has, how many
+    of them are equal, and whether a test finds order; null if no encoding fits."""
     alphabet = F.coalesce(*[F.when(token.rlike(p), F.lit(a)) for p, a in ENCODINGS.items()])
 
     def tests(x: Column) -> Column:
         k, v, n = x["k"], x["v"], F.size(x["v"])
         pairs = F.aggregate(F.array_distinct(v), F.lit(0.0), lambda s, c: s + F.pow(F.size(F.filter(v, lambda y: y == c)), F.lit(2)))
         equal = (pairs - n) / 2
-        expected = n * (n - 1) / k
-        chance = F.exp(-(expected - equal + F.when(equal > 0, equal * F.log(equal / expected)).otherwise(0.0)))
         chi2 = pairs * k / n - n
         high = F.transform(v, lambda y: (y * 2 >= k).cast("int"))
         ones = F.aggregate(high, F.lit(0), lambda s, y: s + y)
@@ -86,11 +82,35 @@ def _evidence(token: Column) -> Column:
         )
         serial = along / ((k * k - 1) / 12) / F.sqrt(n - 1)
         ordered = (chi2 > k - 1 + 3 * F.sqrt(2.0 * (k - 1))) | (F.abs(run_error) > 2.58) | (F.abs(serial) > 2.58)
-        return F.when(ordered | (equal >= expected), 1.0).otherwise(chance)
+        return F.when(k > 0, F.struct(k.alias("k"), (n * (n - 1) / 2).alias("pairs"), equal.alias("equal"), ordered.alias("ordered")))
 
     values = F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: F.instr(alphabet, c) - 1)
     read = F.struct(F.length(alphabet).cast("double").alias("k"), values.alias("v"))
-    return F.coalesce(F.element_at(F.transform(F.array(read), tests), 1), F.lit(1.0))
+    return F.element_at(F.transform(F.array(read), tests), 1)
+
+
+def _chance(seen: Column, rates: dict[float, float]) -> Column:
+    """Upper bound on the chance of a token this uniform if it were an ordinary one; 1 when a test finds order.
+
+    Uniformity compares how many pairs of symbols are equal (the chi-squared
+    statistic is a linear function of that count) with ordinary tokens of the
+    same alphabet, by the Chernoff bound.  Their symbols are taken to collide
+    at least twice as often as random ones, should most tokens be keys.
+    """
+    rate = F.lit(2.0) / seen["k"]
+    for k, learned in rates.items():
+        rate = F.when(seen["k"] == k, F.greatest(F.lit(learned), F.lit(2.0 / k))).otherwise(rate)
+    equal, expected = seen["equal"], seen["pairs"] * rate
+    chance = F.exp(-(expected - equal + F.when(equal > 0, equal * F.log(equal / expected)).otherwise(0.0)))
+    return F.when(~seen["ordered"] & (equal < expected), chance).otherwise(1.0)
+
+
+def ordinary_rates(tested: DataFrame) -> dict[float, float]:
+    """By size of alphabet, the share of equal pairs in the median token of ``tested(token, seen)``, each token counted once."""
+    # In steps of a ten-thousandth, so that the median is exact and needs few counts.
+    rate = F.round(F.col("seen.equal") / F.col("seen.pairs"), 4)
+    once = tested.where("seen is not null").select("token", F.col("seen.k").alias("k"), rate.alias("rate")).distinct()
+    return {r.k: r.rate for r in once.groupBy("k").agg(F.percentile("rate", F.lit(0.5)).alias("rate")).collect()}
 
 
 def find_secrets(docs: DataFrame, false_rate: float = 0.01) -> DataFrame:
@@ -106,14 +126,13 @@ def find_secrets(docs: DataFrame, false_rate: float = 0.01) -> DataFrame:
     checkpoint_dir(docs.sparkSession)
     # Only places and tokens are kept; the texts are read once.
     rows = _with_tests(docs).select("doc_id", "base", "tested").checkpoint()
-    limit = discovery_limit(rows.select(F.explode("tested.p").alias("p")), false_rate)
-    return rows.select("doc_id", "base", _reported(limit).alias("spans"))
+    return rows.select("doc_id", "base", _reported(*_learned(_tokens(rows), false_rate)).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, false_rate: float = 0.01) -> DataFrame:
     """The rows and columns of ``docs``, with the secrets in ``text`` replaced by a mark; clean texts stay as they are."""
-    limit = discovery_limit(_with_tests(docs).select(F.explode("tested.p").alias("p")), false_rate)
-    rows = _with_tests(docs).withColumn("spans", _reported(limit))
+    learned = _learned(settle(_tokens(_with_tests(docs))), false_rate)
+    rows = _with_tests(docs).withColumn("spans", _reported(*learned))
     text = F.when(F.size("spans") > 0, redact(F.col("own.text"), F.col("spans"))).otherwise(F.col("own.text"))
     return rows.select(*[text.alias(c) if c == "text" else F.col("own")[c].alias(c) for c in docs.columns])
 
@@ -126,12 +145,23 @@ def _with_tests(docs: DataFrame) -> DataFrame:
         F.struct(*docs.columns).alias("own"), "doc_id", F.array_sort(found).alias("base"), _spans(text, "random", TOKEN).alias("other")
     )
     free = F.filter("other", lambda r: ~F.exists("base", lambda b: (b["start"] < r["stop"]) & (r["start"] < b["stop"])))
-    tested = F.transform(free, lambda r: F.struct(r.alias("span"), _evidence(r["token"]).alias("p")))
+    tested = F.transform(free, lambda r: F.struct(r.alias("span"), _evidence(r["token"]).alias("seen")))
     return rows.select("own", "doc_id", "base", tested.alias("tested"))
 
 
-def _reported(limit: float) -> Column:
-    random = F.transform(F.filter("tested", lambda t: t["p"] <= limit), lambda t: t["span"])
+def _tokens(rows: DataFrame) -> DataFrame:
+    """``(token, seen)``: a hash of each tested token, and its evidence."""
+    return rows.select(F.explode("tested").alias("t")).select(F.xxhash64("t.span.token").alias("token"), "t.seen")
+
+
+def _learned(tokens: DataFrame, false_rate: float) -> tuple[dict[float, float], float]:
+    """The rates of ordinary tokens, and the limit for the chances that follow from them."""
+    rates = ordinary_rates(tokens)
+    return rates, discovery_limit(tokens.select(_chance(F.col("seen"), rates).alias("p")), false_rate)
+
+
+def _reported(rates: dict[float, float], limit: float) -> Column:
+    random = F.transform(F.filter("tested", lambda t: _chance(t["seen"], rates) <= limit), lambda t: t["span"])
     return F.array_sort(F.concat("base", random))
 
 
