@@ -1,7 +1,8 @@
 """Fingerprints that keep every shingle hash below a fixed fraction of the hash range.
 
 Because the fraction is fixed, fingerprints of parts can be united, and a
-short document can be compared with a long one that contains it.
+short document can be compared with a long one that contains it.  Half of the
+hashes are kept, so that texts of a few dozen words still have enough of them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def fingerprint(text: Column, width: int = 5, one_in: int = 8) -> Column:
+def fingerprint(text: Column, width: int = 5, one_in: int = 2) -> Column:
     """Sorted distinct hashes of the ``width``-word shingles, one in ``one_in`` of them.
 
     A text of fewer words is one shingle.  If no hash lies below the fraction,
@@ -81,7 +82,7 @@ def with_next(docs: DataFrame, columns: list[str], prepare=lambda rows: rows) ->
     return both.where("not _guest").drop("_range", "_tie", "_guest")
 
 
-def edited_comparison(docs: DataFrame, width: int = 5, one_in: int = 8) -> DataFrame:
+def edited_comparison(docs: DataFrame, width: int = 5, one_in: int = 2) -> DataFrame:
     """Fingerprint each document, an edited version of it, and compare both and the next document.
 
     The edited text has its last third of code points replaced by the start of

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stopwise.llm.fingerprints import containment, edited_comparison, fingerprint
+from stopwise.llm.fingerprints import containment, edited_comparison, fingerprint, likeness
 
 
 def test_edited_texts_and_neighbours(spark):
@@ -35,11 +35,23 @@ def test_part_is_contained_in_the_whole(spark):
     rnd = random.Random(4)
     words = [str(rnd.random()) for _ in range(20_000)]
     pair = spark.createDataFrame([(" ".join(words[:2000]), " ".join(words))], "part string, whole string")
-    prints = pair.select(fingerprint(F.col("part")).alias("p"), fingerprint(F.col("whole")).alias("w"))
+    prints = pair.select(fingerprint(F.col("part"), one_in=8).alias("p"), fingerprint(F.col("whole"), one_in=8).alias("w"))
     part, whole, held, back = prints.select(F.size("p"), F.size("w"), containment(F.col("p"), F.col("w")), containment(F.col("w"), F.col("p"))).first()
     assert 180 < part < 320 and 2200 < whole < 2800 and held == 1 and 0.07 < back < 0.13
 
 
+def test_edited_short_texts_stay_alike(spark):
+    rnd = random.Random(6)
+    pairs = []
+    for _ in range(400):
+        words = [str(rnd.randint(0, 10**6)) for _ in range(rnd.randint(10, 60))]
+        kept = len(words) - len(words) // 4
+        pairs.append((" ".join(words), " ".join(words[:kept] + [f"new{i}" for i in range(len(words) - kept)])))
+    prints = [fingerprint(F.col(c)) for c in ("text", "edited")]
+    near = [r[0] for r in spark.createDataFrame(pairs, "text string, edited string").select(likeness(*prints)).collect()]
+    assert sum(x == 0 for x in near) < 12
+
+
 def test_odd_rows(spark):
     schema = "doc_id bigint, text string"
     assert edited_comparison(spark.createDataFrame([], schema)).count() == 0
