@@ -5,11 +5,12 @@ short stretch of bytes has the least hash.  Equal strings have equal anchors,
 so only places with equal anchor bytes need to meet.  Neighbouring strings
 with one anchor are handled together as a span.
 
-Spans that are wholly equal to an earlier one are covered by an aggregation.
+Spans that are wholly equal to an earlier one are covered by an aggregation,
+which takes spans as equal when two 64-bit hashes of them agree.
 The others that share an anchor, at the edges of repeated passages, go through
 a suffix sort: a merge sort whose comparisons find the common extension of two
 suffixes by binary search over prefix hashes.  Runs in the sorted order, with
-the bytes before the anchor, give the classes of equal strings; the bytes
+the bytes before the anchor, give the classes of equal strings; here the bytes
 themselves are compared before anything is removed.
 """
 
