@@ -231,13 +231,13 @@ def venue_transitions(stops: DataFrame) -> DataFrame:
 
     Pairs each stop with the user's next stop by tpos (gaps allowed, across
     days) through an equi-join on dense positions, then counts moves and
-    distinct users per (from_venue, to_venue); stops at null venues are left
+    distinct users per (from_venue_id, to_venue_id); stops at null venues are left
     out of the pairs they would form.
     """
     ranked = position_within(stops.select("user_id", "tpos", "venue_id"), ["user_id"], "tpos", "_pos")
-    nxt = ranked.select("user_id", (F.col("_pos") - 1).alias("_pos"), F.col("venue_id").alias("to_venue"))
-    moves = ranked.join(nxt, ["user_id", "_pos"]).where(F.col("venue_id").isNotNull() & F.col("to_venue").isNotNull())
-    return moves.groupBy(F.col("venue_id").alias("from_venue"), "to_venue").agg(
+    nxt = ranked.select("user_id", (F.col("_pos") - 1).alias("_pos"), F.col("venue_id").alias("to_venue_id"))
+    moves = ranked.join(nxt, ["user_id", "_pos"]).where(F.col("venue_id").isNotNull() & F.col("to_venue_id").isNotNull())
+    return moves.groupBy(F.col("venue_id").alias("from_venue_id"), "to_venue_id").agg(
         F.count(F.lit(1)).alias("moves"), F.countDistinct("user_id").alias("users")
     )
 
