@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.operators import cleaning, graph, paths, pruning, synth
-from stopwise.session import checkpoint_dir, scratch_path
+from stopwise.operators import audit, cleaning, flow_rank, graph, paths, patterns, pruning, shortest_paths, synth
+from stopwise.schemas import TRAJ_STEP
+from stopwise.session import checkpoint_dir, scratch_path, settle
 from stopwise.sources import graph_store, tsv
 from stopwise.sources.tables import read_checkin_log, read_table, read_venues
 
@@ -225,6 +226,20 @@ def pruned_daily_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.daily_round_trips(pruned_stops(spark, data_dir))
 
 
+def frequent_trip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of cattypes that at least one in a hundred days of the cleaned trajectories hold."""
+    return patterns.frequent_patterns(patterns.day_sequences(pruned_enriched(spark, data_dir)), one_in=100)
+
+
+def venue_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each visited venue is to the movement between venues on the cleaned trajectories."""
+    stops_ = pruned_stops(spark, data_dir)
+    moves = settle(paths.venue_transitions(stops_)).select(
+        F.col("from_venue_id").alias("src"), F.col("to_venue_id").alias("dst"), "moves"
+    )
+    ranks = flow_rank.page_rank(stops_.select(F.col("venue_id").alias("node")).distinct(), moves)
+    return ranks.select(F.col("node").alias("venue_id"), "rank")
+
 
 # ---------------------------------------------------------------- files
 
@@ -387,6 +402,19 @@ def graph_daily_round_trips_job(spark: SparkSession, data_dir: str) -> DataFrame
     return graph.graph_daily_round_trips(exported_graph(spark, data_dir))
 
 
+def graph_round_trip_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways taken on the stored graph from the first to the last stop of each daily round trip."""
+    exported = graph.materialize(exported_graph(spark, data_dir))
+    steps = exported.edges.where(F.col("label") == TRAJ_STEP)
+    return shortest_paths.all_shortest_paths(steps, graph.graph_daily_round_trips(exported))
+
+
+def graph_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes of the exported graph that break the trajectory model, with the rule."""
+    exported = graph.materialize(exported_graph(spark, data_dir))
+    return audit.model_violations(exported).select("issue", F.col("id").alias("node_id"))
+
+
 def graph_longest_day_span_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.graph_longest_day_span(graph_store.import_vertices(read_table(spark, data_dir, "graph_nodes")))
 
