@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.llm import bpe, chat, fingerprints, language_model, mixing, ngram_join, quality, search, secret_scan, substring_dedup
+from stopwise.llm import bpe, centroids, chat, fingerprints, language_model, mixing, ngram_join, quality, search, secret_scan, substring_dedup
 
 #: Weights that sources get in turn, in order of their names.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -104,3 +105,15 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five documents that best match each one whose id is divisible by 50."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return search.top_k(docs, docs.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"), k=5)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight, with distances, inertia and a digest of the centroid."""
+    found = centroids.cluster(table(spark, data_dir, "embeddings"), k=8, rounds=10)
+    inertia = found.rows.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = found.rows.agg(F.coalesce(F.sum("distance"), F.lit(0).cast("long"))).first()[0]
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    digest = F.element_at(F.array(*map(F.lit, digests)), F.col("cluster") + 1) if digests else F.lit("")
+    return found.rows.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), digest.alias("centroid_sha256")
+    )
