@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.llm import bpe, centroids, chat, fingerprints, language_model, mixing, ngram_join, quality, search, secret_scan, substring_dedup
+from stopwise.llm import bpe, centroids, chat, fingerprints, language_model, mixing, ngram_join, quality, search, secret_scan, substring_dedup, turn_repair
+from stopwise.session import settle
 
 #: Weights that sources get in turn, in order of their names.
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -117,3 +118,21 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.rows.join(F.broadcast(inertia), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), digest.alias("centroid_sha256")
     )
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns, for each row of ``conversations(conv_id)``.
+
+    Conversations without turns have no faults and an empty repair.
+    """
+    plans = settle(turn_repair.plan_repairs(turns))
+    repaired = turn_repair.digests(turn_repair.apply_repairs(turns, plans))
+    found = plans.join(repaired, plans["conv_id"].eqNullSafe(repaired["conv_id"]), "left").drop(repaired["conv_id"])
+    found = found.withColumnRenamed("conv_id", "_conv")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return conversations.join(found, conversations["conv_id"].eqNullSafe(found["_conv"]), "left").select(
+        "conv_id",
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+    )
