@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.llm import bpe, centroids, chat, fingerprints, language_model, mixing, ngram_join, quality, search, secret_scan, substring_dedup, turn_repair
+from stopwise.llm import bpe, centroids, chat, fingerprints, language_model, mixing, ngram_join, page_text, quality, search, secret_scan, substring_dedup, turn_repair
 from stopwise.session import settle
 
 #: Weights that sources get in turn, in order of their names.
@@ -136,3 +136,9 @@ def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFram
         F.coalesce("audit", F.lit("")).alias("audit"),
         F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
     )
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, with its length."""
+    pages = page_text.extract_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
