@@ -8,7 +8,7 @@ chain, so adjacency is position arithmetic, runs come from ranks within a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,6 +95,36 @@ def _null_last(values: Column) -> Column:
     return F.transform(values, lambda x: F.struct(x.isNull().alias("n"), x.alias("v")))
 
 
+def _greatest_suffix(values: Column, starts: Column) -> Column:
+    """The greatest of the suffixes of array ``values`` that begin at the places ``starts``, counted from 1.
+
+    Pieces of 1, 2, 4, ... elements are compared, and only starts with the
+    greatest piece stay.  Where equal pieces of length n begin at most n / 2
+    apart, the values repeat at a fixed distance, so the suffixes rise or fall
+    all along and only the first and last of them matter.  That leaves few
+    starts for long pieces: each step reads about the array's length, and n
+    values take time n log n even if they are all equal.
+    """
+
+    def let(value: Column, use: Callable[[Column], Column]) -> Column:
+        return F.transform(F.array(value), use)[0]  # evaluates ``value`` once
+
+    def ends(kept: Column, length: Column) -> Column:
+        near = lambda a, b: F.coalesce((b - a) * 2 <= length, F.lit(False))
+        return F.filter(kept, lambda s, i: ~(near(F.get(kept, i - 1), s) & near(s, F.get(kept, i + 1))))
+
+    def narrowed(held: Column, length: Column) -> Column:
+        piece = lambda s: F.slice(held["all"], s, length)
+        greatest = F.array_max(F.transform(held["starts"], piece))
+        kept = let(greatest, lambda top: F.filter(held["starts"], lambda s: piece(s) == top))
+        fewer = F.struct(held["all"].alias("all"), let(kept, lambda k: ends(k, length)).alias("starts"))
+        return F.when(F.size(held["starts"]) > 1, fewer).otherwise(held)
+
+    lengths = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    held = F.struct(values.alias("all"), starts.alias("starts"))
+    return F.aggregate(lengths, held, narrowed, lambda h: F.slice(h["all"], h["starts"][0], F.size(h["all"])))
+
+
 def same_day_best_path(
     stops: DataFrame,
     origin: str = "Home",
@@ -108,8 +138,7 @@ def same_day_best_path(
     run's end keeps it a candidate and makes it greater, so only suffixes are
     compared.  Order: element by element in binary string order, null above
     every string, a proper prefix smaller.  A suffix qualifies when the next
-    of the two cattypes is the origin and a destination follows.  Each run is
-    gathered once and holds one best suffix at a time, whatever its length.
+    of the two cattypes is the origin and a destination follows.
     """
     runs = with_runs(stops, day_key)
     onwards = Window.partitionBy(*RUN_KEY).orderBy(F.desc("tpos")).rowsBetween(Window.unboundedPreceding, 0)
@@ -123,18 +152,8 @@ def same_day_best_path(
         .where(F.exists("_a", lambda x: x["_starts"]))
     )
     values = _null_last(F.transform("_a", lambda x: x["cattype"]))
-    places = F.transform("_a", lambda x, i: F.struct((i + 1).alias("i"), x["_starts"].alias("starts")))
-
-    def greater(held: Column, place: Column) -> Column:
-        """The best suffix so far or the one from ``place``; most lose by their first cattype alone."""
-        loses = F.get(held["all"], place["i"] - 1) < F.get(held["best"], F.lit(0))
-        suffix = F.slice(held["all"], place["i"], F.size(held["all"]))
-        best = F.when(loses, held["best"]).otherwise(F.greatest(held["best"], suffix))
-        return F.struct(held["all"].alias("all"), best.alias("best"))
-
-    # The run's values travel with the best suffix, so that they are made once and not at every step.
-    held = F.struct(values.alias("all"), F.slice(values, 1, 0).alias("best"))
-    greatest = F.aggregate(F.filter(places, lambda x: x["starts"]), held, greater, lambda x: x["best"])
+    marked = F.filter(F.transform("_a", lambda x, i: F.when(x["_starts"], i + 1)), lambda i: i.isNotNull())
+    greatest = _greatest_suffix(values, marked)
     best = arrays.select("user_id", "dkey", greatest.alias("_p")).groupBy("user_id", "dkey").agg(F.max("_p").alias("_best"))
     day_name = "day_of_month" if day_key == "day_of_month" else "day"
     return best.select(

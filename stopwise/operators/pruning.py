@@ -17,13 +17,15 @@ changes, and memory stays bounded by one batch whatever a user's size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stopwise.functions.geo import DEFAULT_MAX_KMH, EARTH_RADIUS_KM, exact_hours, haversine_km, speed_kmh, whole_hours
 from stopwise.operators.sequence import position_within, with_neighbour
-from stopwise.session import checkpoint_dir
+from stopwise.session import settle
 
 DECISIONS = T.StructType(
     [
@@ -231,9 +233,12 @@ def _decide(
     take theirs from the last block that kept a stop: a long stay at one venue
     is settled in as few rounds as a short one.  Users within one block are
     decided in the first pass.
-    Intermediate results are checkpointed to the session's checkpoint folder.
+
+    The first scan is stored once.  A round stores only the blocks it scans
+    again, and a table of one row a block says which round decided it last.
+    Rounds read only the later blocks of users with several, set apart at the
+    start.
     """
-    spark = located.sparkSession
     rows = located.select(
         "id",
         "user_id",
@@ -244,66 +249,54 @@ def _decide(
         F.coalesce(F.col("lon"), F.lit(0.0)).alias("lon"),
         F.floor(F.col("tpos") / F.lit(block)).cast("long").alias("_blk"),
     )
-    checkpoint_dir(spark)
-    decided = _scan(rows, max_kmh, whole_hours).checkpoint(eager=True)
-    blocks = decided.select("user_id", "_blk").distinct()
-    if blocks.groupBy("user_id").count().where("count > 1").isEmpty():
-        return decided, False
-    speculative = decided.select(
-        "id",
-        F.col("kept").alias("s_kept"),
-        F.col("reason").alias("s_reason"),
-        F.col("anchor_id").alias("s_anchor"),
-        F.col("_rank").alias("s_rank"),
-    )
+    first = settle(_scan(rows, max_kmh, whole_hours))
+    firsts = first.groupBy("user_id").agg(F.min("_blk").alias("_least"), F.max("_blk").alias("_most")).where("_least < _most")
+    if firsts.isEmpty():
+        return first, False
+    later = settle(first.join(firsts, "user_id").where("_blk > _least").select(*first.columns))
     order = Window.partitionBy("user_id").orderBy("_blk")
-    state = (
-        blocks.withColumn("_first", F.row_number().over(order) == 1)
-        .join(_last_kept(decided), ["user_id", "_blk"], "left")
-        .withColumn("_used", F.lit(None).cast(_ANCHOR_TYPE))
-        .checkpoint(eager=True)
-    )
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    state = settle(
+        first.join(firsts, "user_id", "left_semi")
+        .select("user_id", "_blk")
+        .distinct()
+        .join(_last_kept(first), ["user_id", "_blk"], "left")
+        .select("user_id", "_blk", "_last", F.lit(None).cast(_ANCHOR_TYPE).alias("_used"), F.lit(0).alias("_round"))
+    )
+    rounds = [first.withColumn("_round", F.lit(0))]
     while True:
-        entering = state.withColumn("_enter", F.last("_last", ignorenulls=True).over(earlier))
-        todo = (
-            entering.where(~F.col("_first") & ~F.col("_enter").eqNullSafe(F.col("_used")))
-            .select("user_id", "_blk", "_enter")
-            .checkpoint(eager=True)
-        )
+        entering = state.withColumn("_enter", F.last("_last", ignorenulls=True).over(earlier)).withColumn("_nth", F.row_number().over(order))
+        todo = settle(entering.where("_nth > 1").where(~F.col("_enter").eqNullSafe(F.col("_used"))).select("user_id", "_blk", "_enter"))
         if todo.isEmpty():
-            return decided, True
-        redo_rows = (
-            rows.join(todo, ["user_id", "_blk"])
-            .join(speculative, "id")
-            .select(
-                *rows.columns,
-                "s_kept",
-                "s_reason",
-                "s_anchor",
-                "s_rank",
-                *[F.col(f"_enter.{c}").alias(f"a_{c}") for c in _ANCHOR_FIELDS],
-            )
-        )
-        redone = _scan(redo_rows, max_kmh, whole_hours).checkpoint(eager=True)
-        decided = (
-            decided.join(todo.select("user_id", "_blk"), ["user_id", "_blk"], "left_anti")
-            .unionByName(redone)
-            .checkpoint(eager=True)
+            break
+        number = len(rounds)
+        again = later.join(todo, ["user_id", "_blk"]).select(
+            *[F.col("old_tpos").alias("tpos") if c == "tpos" else F.col(c) for c in rows.columns],
+            F.col("kept").alias("s_kept"),
+            F.col("reason").alias("s_reason"),
+            F.col("anchor_id").alias("s_anchor"),
+            F.col("_rank").alias("s_rank"),
+            *[F.col(f"_enter.{c}").alias(f"a_{c}") for c in _ANCHOR_FIELDS],
         )
-        redone_last = _last_kept(redone).withColumnRenamed("_last", "_new")
-        state = (
-            state.join(todo.withColumn("_redo", F.lit(True)), ["user_id", "_blk"], "left")
-            .join(redone_last, ["user_id", "_blk"], "left")
-            .select(
+        redone = settle(_scan(again, max_kmh, whole_hours))
+        rounds.append(redone.withColumn("_round", F.lit(number)))
+        changed = todo.join(_last_kept(redone).withColumnRenamed("_last", "_new"), ["user_id", "_blk"], "left")
+        state = settle(
+            state.join(changed.withColumn("_redo", F.lit(True)), ["user_id", "_blk"], "left").select(
                 "user_id",
                 "_blk",
-                "_first",
                 F.when(F.col("_redo"), F.col("_new")).otherwise(F.col("_last")).alias("_last"),
                 F.when(F.col("_redo"), F.col("_enter")).otherwise(F.col("_used")).alias("_used"),
+                F.when(F.col("_redo"), number).otherwise(F.col("_round")).alias("_round"),
             )
-            .checkpoint(eager=True)
         )
+    if len(rounds) == 1:
+        return first, True
+    # Blocks that were scanned again take their rows from their last round, all others from the first scan.
+    redone = state.where("_round > 0").select("user_id", "_blk", "_round")
+    kept = first.join(redone, ["user_id", "_blk"], "left_anti")
+    last = reduce(DataFrame.unionByName, rounds[1:]).join(redone, ["user_id", "_blk", "_round"], "left_semi")
+    return kept.unionByName(last.select(*first.columns)), True
 
 
 def prune_trajectories(

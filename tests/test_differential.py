@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -62,8 +64,8 @@ def test_answers_ignore_shuffle_partitions(spark, stops):
 
 
 def test_long_runs_need_no_quadratic_memory(spark):
-    """One user's 4,000 consecutive stops of one day; copies of every suffix would hold 8 million values."""
-    n = 4_000
+    """One user's 20,000 consecutive stops of one day; copies of every suffix would hold 200 million values."""
+    n = 20_000
     labels = [["Home", "Station", "Home", "Cafe"][i % 4] for i in range(n - 1)] + ["Airport"]
     day = spark.range(n).select(
         F.lit(1).alias("user_id"),
@@ -74,10 +76,25 @@ def test_long_runs_need_no_quadratic_memory(spark):
         .otherwise(F.element_at(F.array(*map(F.lit, labels[:4])), (F.col("id") % 4 + 1).cast("int")))
         .alias("cattype"),
     )
-    best = []
-    for i in range(n - 1):
-        if labels[i] == "Station":
-            best = max(best, labels[i:])
+    # Stations are the greatest; each is followed by the same stops until the airport, which is less than a home.
+    best = labels[1:]
     assert [r.path for r in paths.same_day_best_path(day, day_key=None).collect()] == [best]
     (closed,) = paths.closed_paths(day, day_key=None).collect()
     assert closed.path == ["square", *map(str, range(1, n - 1)), "square"]
+
+
+def test_greatest_suffix_among_some_starts(spark):
+    rnd = random.Random(3)
+    cases = []
+    for n in [1, 2, 3, 5, 9, 17, 40] * 40:
+        period = [rnd.choice(["a", "b", None]) for _ in range(rnd.randint(1, 4))]
+        values = (period * n)[:n] if rnd.random() < 0.7 else [rnd.choice("ab") for _ in range(n)]
+        values[rnd.randrange(n)] = rnd.choice(["a", "b", "c", None])
+        starts = sorted(rnd.sample(range(1, n + 1), rnd.randint(1, n)))
+        cases.append((len(cases), values, starts))
+    order = lambda suffix: [(v is None, v or "") for v in suffix]
+    df = spark.createDataFrame(cases, "i int, v array<string>, s array<int>")
+    got = df.select("i", paths._greatest_suffix(paths._null_last(F.col("v")), F.col("s")).alias("g")).collect()
+    for r in got:
+        _, values, starts = cases[r.i]
+        assert [x.v for x in r.g] == max((values[s - 1 :] for s in starts), key=order)

@@ -149,3 +149,19 @@ def test_long_stay_is_settled_in_few_rounds(spark, venues, monkeypatch):
     monkeypatch.setattr(pruning, "_scan", lambda *a: scans.append(1) or scan(*a))
     kept = sorted(r.id for r in pruning.prune_decisions(located, block=4).where("kept").collect())
     assert kept == [0, *range(200, 210)] and len(scans) <= 4
+
+
+def test_blocks_that_never_agree_with_the_first_scan(spark, venues, monkeypatch):
+    # Two near venues in turn, every half hour: of three stops one is kept, and which one depends on the first.
+    # Blocks of 4 begin at another one each, so every block waits for the one before.
+    start, n = dt.datetime(2020, 1, 1), 52
+    rows = [(i, 1, "ab"[i % 2], start + dt.timedelta(minutes=30 * i), i) for i in range(n)]
+    rows += [(1000 + i, 2, "ac"[i % 2], start + dt.timedelta(hours=30 * i), i) for i in range(n)]
+    located = cleaning.locate(spark.createDataFrame(rows, CHECKINS), venues)
+    scanned, scan = [], pruning._scan
+    monkeypatch.setattr(pruning, "_scan", lambda rows, *a: scanned.append(rows.count()) or scan(rows, *a))
+    kept = sorted(r.id for r in pruning.prune_decisions(located, block=4).where("kept").collect())
+    assert kept == [*range(0, n, 3), *range(1000, 1000 + n)]
+    # Each round scans fewer stops than the one before, down to a single block.
+    assert scanned[0] == 2 * n and len(scanned) > 5
+    assert sorted(scanned, reverse=True) == scanned and scanned[-1] <= 8
