@@ -79,13 +79,19 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarra
 def train(labelled: DataFrame, most: int = 1500, dictionary_bytes: int = 400_000) -> Model:
     """Fit on ``labelled(doc_id, text, label)``, with at most ``most`` texts of each label.
 
-    Texts are chosen by a hash, so that reruns agree.  Half of them fill the
-    dictionaries with pieces from all over the texts, half fit the curve.
-    Without texts of both labels every score is the share of good ones, or
-    one half.
+    Texts are chosen by a hash of their ids, so that reruns agree and only the
+    chosen ones are read; rows without an id are not learned from.  Half of
+    them fill the dictionaries with pieces from all over the texts, half fit
+    the curve.  Without texts of both labels every score is the share of good
+    ones, or one half.
     """
-    ranked = labelled.where("label is not null").withColumn("_pick", F.xxhash64("doc_id", "text"))
-    rows = [r for label in (0, 1) for r in ranked.where(F.col("label") == label).orderBy("_pick").limit(most).select("text", "label").collect()]
+    order, rows = [F.xxhash64("doc_id"), F.col("doc_id")], []
+    for label in (0, 1):
+        own = labelled.where(F.col("label") == label)
+        ids = own.where("doc_id is not null").select("doc_id").orderBy(*order).limit(most).collect()
+        # At most ``most`` ids, sent as they are, so that texts are filtered where they are read.
+        chosen = own.where(F.col("doc_id").isin([r[0] for r in ids]))
+        rows += chosen.orderBy(*order, F.xxhash64("text")).limit(most).select("text", "label").collect()
     texts, y = [(r.text or "").encode() for r in rows], np.array([r.label for r in rows], dtype=float)
     if len(set(y)) < 2:
         share = float(np.clip(y.mean(), 0.01, 0.99)) if len(y) else 0.5
@@ -101,18 +107,18 @@ def train(labelled: DataFrame, most: int = 1500, dictionary_bytes: int = 400_000
     return Model(dictionaries[1], dictionaries[0], tuple(fit_logistic(x, y[rest])))
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``score``, the chance that a text is good, to all columns of ``docs``, which has ``text``.
+def score(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
+    """Add the chance that a text is good, as column ``name``, to all columns of ``docs``, which has ``text``.
 
-    Null texts are scored as empty ones.  A column that is already named ``score`` is replaced.
+    Null texts are scored as empty ones.  A column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    docs = docs.drop("score")
+    docs = docs.drop(name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
             p = probability(features(text_bytes(batch.column("text")), m.good, m.bad), np.array(m.weights))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p)], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(p)], names=[*batch.schema.names, name])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
