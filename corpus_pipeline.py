@@ -16,8 +16,8 @@ from stopwise.session import scratch_path
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the classifier, learned from the labelled ones, does not reject."""
-    scored = quality.score(docs, jobs.quality_model(spark, data_dir))
-    return scored.where(F.col("score") >= jobs.KEPT_FROM).select(*docs.columns)
+    scored = quality.score(docs, jobs.quality_model(spark, data_dir), name="_chance_of_good")
+    return scored.where(F.col("_chance_of_good") >= jobs.KEPT_FROM).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
