@@ -8,7 +8,7 @@ aggregation turns ids back into bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import duckdb
 import numpy as np
@@ -112,11 +112,10 @@ def ragged(values: np.ndarray, first: np.ndarray, pick: np.ndarray) -> np.ndarra
     return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[pick] - ends + size, size)]
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``(doc_id, ids)`` for each row of ``docs(doc_id, text)``: the ids that tiktoken gives, without special tokens.
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    Null and empty texts have no ids; repeated rows and null ids are kept.
-    """
+
+def _encoder(docs: DataFrame, ranks: dict[bytes, int]) -> Batches:
     shared = docs.sparkSession.sparkContext.broadcast((ranks, merge_table(ranks)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,11 +136,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 ids = [ragged(tokens, first, d) for d in docs_[at : at + 1000]]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, 1000), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids array<int>")
+    return run
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes that the tokens in ``ids`` stand for, to ``encoded(doc_id, ids)``."""
+def _decoder(encoded: DataFrame, ranks: dict[bytes, int]) -> Batches:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,4 +161,23 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 out = [(np.frombuffer(next(texts).encode("utf-16-le"), "<u2") - 256).astype(np.uint8).tobytes() if n else b"" for n in size[a:b]]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a), part, pa.array(out, pa.binary())], names=["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, decoded binary")
+    return run
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``(doc_id, ids)`` for each row of ``docs(doc_id, text)``: the ids that tiktoken gives, without special tokens.
+
+    Null and empty texts have no ids; repeated rows and null ids are kept.
+    """
+    return docs.select("doc_id", "text").mapInArrow(_encoder(docs, ranks), "doc_id bigint, ids array<int>")
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Add ``decoded``, the bytes that the tokens in ``ids`` stand for, to ``encoded(doc_id, ids)``."""
+    return encoded.select("doc_id", "ids").mapInArrow(_decoder(encoded, ranks), "doc_id bigint, ids array<int>, decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``decode(encode(docs))`` in one Python process for each task instead of two, which halves the memory it takes."""
+    encoder, decoder = _encoder(docs, ranks), _decoder(docs, ranks)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: decoder(encoder(batches)), "doc_id bigint, ids array<int>, decoded binary")

@@ -80,7 +80,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of each document, with digests of its token ids and of the text decoded from them."""
     ranks = chat.ranks_in(tokenizer_dir, "byte_bpe_multi_50k")
-    coded = bpe.decode(bpe.encode(table(spark, data_dir, "documents"), ranks), ranks)
+    coded = bpe.encode_and_decode(table(spark, data_dir, "documents"), ranks)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

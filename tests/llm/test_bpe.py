@@ -6,7 +6,7 @@ import random
 
 import tiktoken
 
-from stopwise.llm.bpe import decode, encode
+from stopwise.llm.bpe import decode, encode, encode_and_decode
 from stopwise.llm.chat import PATTERN, ranks_in
 
 
@@ -23,6 +23,7 @@ def test_equals_tiktoken(spark):
     for i, t in enumerate(texts):
         assert got[i].ids == coder.encode_ordinary(t or ""), repr(t)[:80]
         assert bytes(got[i].decoded).decode() == (t or "")
+    assert {r.doc_id: r for r in encode_and_decode(docs.repartition(3), ranks).collect()} == got
 
 
 def test_empty_table(spark):
