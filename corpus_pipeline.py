@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they stand for."""
     ranks = chat.ranks_in(None, "byte_bpe_multi_50k")
-    coded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    coded = bpe.encode_and_decode(docs, ranks)
     return coded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
