@@ -28,6 +28,11 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end``, as a long."""
+    return F.timestamp_diff("MICROSECOND", start, end)
+
+
 def whole_hours(start: Column, end: Column) -> Column:
     """Elapsed hours from ``start`` to ``end``, truncated toward zero, as a long.
 

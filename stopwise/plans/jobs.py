@@ -7,10 +7,27 @@ folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.operators import audit, cleaning, flow_rank, graph, paths, patterns, pruning, shortest_paths, synth
+from stopwise.operators import (
+    audit,
+    cleaning,
+    companions,
+    coordinates,
+    flow_rank,
+    forecast,
+    graph,
+    paths,
+    patterns,
+    pruning,
+    routes,
+    shortest_paths,
+    store_answers,
+    synth,
+)
 from stopwise.schemas import TRAJ_STEP
 from stopwise.session import checkpoint_dir, scratch_path, settle
 from stopwise.sources import graph_store, tsv
@@ -241,6 +258,28 @@ def venue_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.select(F.col("node").alias("venue_id"), "rank")
 
 
+def companion_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users who were at the same venue within half an hour on three dates or more."""
+    return companions.companions(settle(pruned_stops(spark, data_dir)))
+
+
+def airport_access_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fastest way from each visited venue to an airport, along moves that users made."""
+    stops_ = settle(pruned_enriched(spark, data_dir))
+    airports = stops_.where(F.col("cattype") == "Airport").select(F.col("venue_id").alias("node"))
+    return routes.fastest_routes(routes.fastest_moves(stops_), airports).withColumnRenamed("node", "venue_id")
+
+
+def next_venue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five likeliest venues of every stop from 2019 on, forecast from the stops before it."""
+    return forecast.next_venues(settle(pruned_stops(spark, data_dir)), read_venues(spark, data_dir), since=dt.datetime(2019, 1, 1))
+
+
+def venue_coordinate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per venue, legs that are too fast as stored and with its latitude and longitude exchanged."""
+    return coordinates.exchanged_coordinates(located_stops(spark, data_dir))
+
+
 # ---------------------------------------------------------------- files
 
 
@@ -347,6 +386,18 @@ def graph_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_store.read_graph(spark, prefix).vertices
 
 
+def store_answer_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops on which the tables and the graph stored from them disagree."""
+    venues = read_venues(spark, data_dir)
+    stops_ = settle(pruned_stops(spark, data_dir))
+    prefix = scratch_path(spark, "graph")
+    graph_store.write_graph(graph.build_graph(stops_, venues), prefix)
+    stored = graph_store.read_graph(spark, prefix)
+    return store_answers.answer_differences(
+        store_answers.table_answers(cleaning.enrich(stops_, venues)), store_answers.graph_answers(stored)
+    )
+
+
 def populate_graph_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the graph from the check-in and venue files, store it, return its vertices."""
     built = graph.build_graph(loaded_checkins(spark, data_dir), loaded_venues(spark, data_dir))
