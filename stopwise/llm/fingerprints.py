@@ -24,8 +24,9 @@ def fingerprint(text: Column, width: int = 5, one_in: int = 2) -> Column:
     """Sorted distinct hashes of the ``width``-word shingles, one in ``one_in`` of them.
 
     A text of fewer words is one shingle.  If no hash lies below the fraction,
-    the least one stands for the text, so only a text without words (or a null
-    one) has an empty fingerprint.
+    the least one stands in, so only a text without words (or a null one) has
+    an empty fingerprint.  A stand-in tells equal texts from others, but is no
+    sample: ``containment`` and ``united`` leave it out.
     """
     words = F.transform(F.filter(F.split(F.coalesce(text, F.lit("")), WHITE), lambda w: w != ""), lambda w: F.xxhash64(w))
 
@@ -51,9 +52,23 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
 
 
-def containment(a: Column, b: Column) -> Column:
-    """Estimated part of the first text's shingles that the second one has; null when the first is empty."""
-    return F.when(F.size(a) > 0, F.size(F.array_intersect(a, b)) / F.size(a))
+def _sampled(prints: Column, one_in: int) -> Column:
+    """The hashes below the fraction, without a stand-in."""
+    return F.filter(prints, lambda x: x < F.lit((1 << HASH_BITS) // one_in))
+
+
+def containment(a: Column, b: Column, one_in: int = 2) -> Column:
+    """Estimated part of the first text's shingles that the second one has.
+
+    Null, for unknown, when no hash of the first lies below the fraction.
+    """
+    return _let(_sampled(a, one_in), lambda s: F.when(F.size(s) > 0, F.size(F.array_intersect(s, b)) / F.size(s)))
+
+
+def united(a: Column, b: Column, one_in: int = 2) -> Column:
+    """The fingerprint of the shingles of both texts together."""
+    least = lambda all_: F.when(F.size(all_) > 0, F.array(F.array_min(all_))).otherwise(all_)
+    return _let(F.array_union(a, b), lambda u: _let(_sampled(u, one_in), lambda s: F.when(F.size(s) > 0, F.sort_array(s)).otherwise(least(u))))
 
 
 def with_next(docs: DataFrame, columns: list[str], prepare=lambda rows: rows) -> DataFrame:
@@ -112,5 +127,5 @@ def edited_comparison(docs: DataFrame, width: int = 5, one_in: int = 2) -> DataF
         as_text(F.col("edited_print")).alias("edited_fingerprint"),
         likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
         likeness(F.col("print"), F.col("next_print")).alias("near_next"),
-        containment(F.col("print"), F.col("edited_print")).alias("held_in_edited"),
+        containment(F.col("print"), F.col("edited_print"), one_in).alias("held_in_edited"),
     )

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stopwise.llm.fingerprints import containment, edited_comparison, fingerprint, likeness
+from stopwise.llm.fingerprints import containment, edited_comparison, fingerprint, likeness, united
 
 
 def test_edited_texts_and_neighbours(spark):
@@ -36,10 +36,30 @@ def test_part_is_contained_in_the_whole(spark):
     words = [str(rnd.random()) for _ in range(20_000)]
     pair = spark.createDataFrame([(" ".join(words[:2000]), " ".join(words))], "part string, whole string")
     prints = pair.select(fingerprint(F.col("part"), one_in=8).alias("p"), fingerprint(F.col("whole"), one_in=8).alias("w"))
-    part, whole, held, back = prints.select(F.size("p"), F.size("w"), containment(F.col("p"), F.col("w")), containment(F.col("w"), F.col("p"))).first()
+    part, whole, held, back = prints.select(F.size("p"), F.size("w"), containment(F.col("p"), F.col("w"), 8), containment(F.col("w"), F.col("p"), 8)).first()
     assert 180 < part < 320 and 2200 < whole < 2800 and held == 1 and 0.07 < back < 0.13
 
 
+def test_short_part_is_contained_or_unknown(spark):
+    rnd = random.Random(9)
+    words = [str(rnd.random()) for _ in range(2000)]
+    rows = [(" ".join(words[i : i + 5]), " ".join(words[max(i - 50, 0) : i + 60])) for i in range(0, 1900, 5)]
+    prints = spark.createDataFrame(rows, "part string, whole string").select(fingerprint(F.col("part")).alias("p"), fingerprint(F.col("whole")).alias("w"))
+    held = [r[0] for r in prints.select(containment(F.col("p"), F.col("w"))).collect()]
+    assert set(held) == {1.0, None} and 100 < held.count(1.0) < 280
+
+
+def test_union_is_the_fingerprint_of_both(spark):
+    rnd = random.Random(10)
+    # Four words are one shingle, so the shingles of both texts are known.
+    texts = [" ".join(str(rnd.random()) for _ in range(4)) for _ in range(60)] + ["", None]
+    rows = [(a, b) for a, b in zip(texts, texts[1:])]
+    prints = spark.createDataFrame(rows, "a string, b string").select(fingerprint(F.col("a"), one_in=3).alias("a"), fingerprint(F.col("b"), one_in=3).alias("b"))
+    for r in prints.select("a", "b", united(F.col("a"), F.col("b"), 3).alias("u")).collect():
+        both = sorted({*r.a, *r.b})
+        assert r.u == ([x for x in both if x < (1 << 48) // 3] or both[:1])
+
+
 def test_edited_short_texts_stay_alike(spark):
     rnd = random.Random(6)
     pairs = []
