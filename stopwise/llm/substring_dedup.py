@@ -7,8 +7,9 @@ with one anchor are handled together as a span.
 
 Spans that are wholly equal to an earlier one are covered by an aggregation,
 which takes spans as equal when two 64-bit hashes of them agree.
-The others that share an anchor, at the edges of repeated passages, go through
-a suffix sort: a merge sort whose comparisons find the common extension of two
+The others that share an anchor, at the edges of repeated passages, are parted
+by the bytes next to it that all their strings hold, so that different passages
+around one common anchor are apart.  Each part goes through a suffix sort: a merge sort whose comparisons find the common extension of two
 suffixes by binary search over prefix hashes.  Runs in the sorted order, with
 the bytes before the anchor, give the classes of equal strings; here the bytes
 themselves are compared before anything is removed.
@@ -22,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.llm.key_filter import build_filter, passes
@@ -33,8 +34,8 @@ from stopwise.session import brief_shuffles, scratch_path
 SEED = 20
 #: A number for a span's document and start, to skip others in a scan.
 PLACE = "doc ^ shiftleft(cast(start as bigint), 8)"
-#: Spans that are sorted at once, unless more of them share an anchor.
-SORTED_AT_ONCE = 100_000
+#: Bytes of spans that are sorted at once, unless those of one part are more; the sort takes about 45 times as much.
+SORTED_AT_ONCE = 4 << 20
 
 
 @dataclass
@@ -188,10 +189,40 @@ def repeated_strings(fragments: list[bytes], anchor: np.ndarray, count: np.ndarr
     return covered
 
 
+def _parts(spans_: DataFrame, length: int) -> DataFrame:
+    """Cut each span in two and name the ``part`` of each piece by bytes that all its strings hold.
+
+    Strings with at least half of their other bytes before the anchor hold
+    that half, and the others hold as many behind it.  Equal strings have
+    equal parts.
+    """
+    half = (length - SEED) // 2
+    early = F.greatest(F.lit(0), F.least(F.col("count"), F.col("anchor") - half + 1))
+
+    def piece(begin: Column, end: Column, at: Column, size: int) -> Column:
+        return F.struct(
+            F.xxhash64(F.lit(size), F.substring("bytes", at + 1, F.lit(size))).alias("part"),
+            (F.col("start") + begin).alias("start"),
+            (end - begin).alias("count"),
+            (F.col("anchor") - begin).alias("anchor"),
+            F.substring("bytes", begin + 1, end - begin + length - 1).alias("bytes"),
+        )
+
+    before = piece(F.lit(0), F.col("early"), F.col("anchor") - half, half + SEED)
+    behind = piece(F.col("early"), F.col("count"), F.col("anchor"), length - half + 1)
+    pieces = spans_.withColumn("early", early).select("doc_id", "doc", F.explode(F.array(before, behind)).alias("piece"))
+    return pieces.select("piece.part", "doc_id", "doc", "piece.start", "piece.count", "piece.anchor", "piece.bytes").where("count > 0")
+
+
 def _edges(length: int):
-    """For spans sorted by anchor and place in the corpus: ``(doc, start, stop)`` of bytes that repeat earlier ones."""
+    """For spans sorted by part and place in the corpus: ``(doc, start, stop)`` of bytes that repeat earlier ones."""
 
     def found(table: pa.Table) -> pa.RecordBatch:
+        part = table["part"].to_numpy()
+        like = part[1:] == part[:-1]
+        table = table.filter(pa.array(np.append(like, False) | np.append(False, like)))  # one alone repeats nothing
+        if not len(table):
+            return pa.RecordBatch.from_pydict({"doc": pa.array([], pa.int64()), "start": pa.array([], pa.int32()), "stop": pa.array([], pa.int32())})
         count = table["count"].to_numpy().astype(np.int64)
         covered = repeated_strings(table["bytes"].to_pylist(), table["anchor"].to_numpy().astype(np.int64), count, length)
         edge = np.diff(np.pad(covered.astype(np.int8), ((0, 0), (1, 1))), axis=1)
@@ -202,17 +233,20 @@ def _edges(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        size = 0
         for batch in batches:
             if not batch.num_rows:
                 continue
             held.append(batch)
-            if sum(b.num_rows for b in held) >= SORTED_AT_ONCE:
+            size += batch.nbytes
+            if size >= SORTED_AT_ONCE:
                 table = pa.Table.from_batches(held)
-                seed = table["seed"].to_numpy()
-                cut = int(np.searchsorted(seed, seed[-1]))  # the last anchor may go on in the next batch
+                part = table["part"].to_numpy()
+                cut = int(np.searchsorted(part, part[-1]))  # the last part may go on in the next batch
                 if cut:
                     yield found(table.slice(0, cut))
                     held = table.slice(cut).to_batches()
+                    size = sum(b.nbytes for b in held)
         if held:
             yield found(pa.Table.from_batches(held))
 
@@ -252,8 +286,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     edge = _stored(first.join(several, "seed", "left_semi").select("seed", "doc", "start"), "edge-spans")
     sought = _scan(docs, length, build_filter(edge, "seed"), build_filter(edge.select(F.expr(PLACE).alias("place")), "place"))
     sought = sought.join(edge, ["seed", "doc", "start"], "left_semi").dropDuplicates(["seed", "doc", "start"])
-    sought = sought.select("seed", "doc_id", "doc", "start", "count", "anchor", "bytes")
-    sought = sought.repartition("seed").sortWithinPartitions("seed", "doc_id", "doc", "start")
+    sought = _parts(sought, length).repartition("part").sortWithinPartitions("part", "doc_id", "doc", "start")
     parts = sought.mapInArrow(_edges(length), "doc bigint, start int, stop int")
     cuts = equal.distinct().unionByName(parts).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("cuts"))
 
