@@ -47,6 +47,13 @@ def test_scan_matches_window(sample, how, following, inclusive):
     assert sorted(map(tuple, got.select("k", "p", "s").collect())) == sorted(map(tuple, want.select("k", "p", "s").collect()))
 
 
+def test_suffix_scan_reads_each_block_once(sample):
+    # Frames that end at the last row take time that grows with the square of a block.
+    scanned = blocked_scan(sample, ["k"], "p", F.col("v"), "min", following=True)
+    plan = scanned._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_runs_are_islands(spark):
     import datetime as dt
 
