@@ -38,10 +38,12 @@ from stopwise.schemas import (
     VENUE,
     VERTEX_COLUMNS,
 )
-from stopwise.session import checkpoint_dir
+from stopwise.session import checkpoint_dir, unbroadcast
 
 # Offsets that keep the id ranges of the three numbered kinds apart.
 KIND_OFFSET = {VENUE: 0, CATEGORIES: 1, CATEGORY: 2}
+# Vertices and edges that grow with the check-ins, or may: those of these labels and of any label.
+GROWING = {STOP, IS_VENUE, TRAJ_STEP, None}
 
 
 @dataclass
@@ -206,8 +208,14 @@ def materialize(graph: Graph) -> Graph:
     return Graph(graph.vertices.checkpoint(eager=True), graph.edges.checkpoint(eager=True))
 
 
+def _labelled(df: DataFrame, label: str | None) -> DataFrame:
+    """The vertices or edges of one label, or all; joins shuffle those that may be many."""
+    rows = df if label is None else df.where(F.col("label") == label)
+    return unbroadcast(rows) if label in GROWING else rows
+
+
 def vertices_by_label(graph: Graph, label: str = STOP) -> DataFrame:
-    return graph.vertices.where(F.col("label") == label)
+    return _labelled(graph.vertices, label)
 
 
 # ---------------------------------------------------------------- pattern matching
@@ -235,16 +243,13 @@ def match_pattern(graph: Graph, nodes: dict[str, Node], edges: Sequence[tuple[st
 
     def vertex_frame(name: str) -> DataFrame:
         spec = nodes.get(name, Node())
-        v = graph.vertices
-        if spec.label is not None:
-            v = v.where(F.col("label") == spec.label)
+        v = _labelled(graph.vertices, spec.label)
         if spec.where is not None:
             v = v.where(spec.where)
         return v.select(F.struct(*VERTEX_COLUMNS).alias(name))
 
     def edge_frame(label: str | None, i: int) -> DataFrame:
-        e = graph.edges if label is None else graph.edges.where(F.col("label") == label)
-        return e.select(F.col("src").alias(f"_s{i}"), F.col("dst").alias(f"_d{i}"))
+        return _labelled(graph.edges, label).select(F.col("src").alias(f"_s{i}"), F.col("dst").alias(f"_d{i}"))
 
     if not edges:
         if len(nodes) != 1:
@@ -299,7 +304,7 @@ def motif_sequence_starts(graph: Graph, pattern: Sequence[str] = HOME_STATION_AI
     pattern = list(pattern)
     typed = stop_cattypes(graph).where(F.col("cattype").isin(sorted(set(pattern))))
     stops = vertices_by_label(graph).select("id", "user_id", "tpos")
-    steps = graph.edges.where(F.col("label") == TRAJ_STEP).select("src", "dst")
+    steps = _labelled(graph.edges, TRAJ_STEP).select("src", "dst")
 
     def typed_as(i: int) -> DataFrame:
         return typed.where(F.col("cattype") == pattern[i]).select(F.col("id").alias(f"_s{i}")).distinct()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stopwise.operators.graph import Graph
 from stopwise.schemas import CATEGORIES, CATEGORY, EDGES, STOP, VENUE, VERTICES
+from stopwise.session import unbroadcast
 
 # Label spellings normalised on import: some exports name venue vertices "Venues".
 LABEL_ALIASES = {"Venues": VENUE}
@@ -62,7 +63,7 @@ def import_vertices(nodes: DataFrame) -> DataFrame:
 
 def import_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Distinct exported relationships whose two ends are both vertices."""
-    ids = vertices.select("id")
+    ids = unbroadcast(vertices.select("id"))
     distinct = edges.select(
         F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst"), F.col("label")
     ).distinct()
@@ -81,7 +82,7 @@ def dangling_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``missing`` is ``src``, ``dst`` or ``both``.
     """
-    ids = nodes.select(F.col("node_id").alias("_id")).distinct()
+    ids = unbroadcast(nodes.select(F.col("node_id").alias("_id")).distinct())
     counted = edges.groupBy("src", "label", "dst").agg(F.count(F.lit(1)).alias("copies"))
     flagged = (
         counted.join(ids.withColumn("_has_src", F.lit(True)), F.col("src") == F.col("_id"), "left")

@@ -6,6 +6,7 @@ from fixture_data import checkins_df, venues_df
 from pyspark.sql import functions as F
 
 from stopwise.operators import graph
+from stopwise.sources import graph_store
 
 
 def test_dense_number_over_many_partitions(spark):
@@ -40,3 +41,19 @@ def test_ids_unique_and_edges_resolve(spark):
     assert ids.distinct().count() == ids.count()
     ends = g.edges.select(F.col("src").alias("id")).union(g.edges.select(F.col("dst").alias("id"))).distinct()
     assert ends.join(ids, "id", "left_anti").count() == 0
+
+
+def test_ids_of_growing_tables_are_not_broadcast(spark, tmp_path):
+    nodes = spark.createDataFrame([(1, "Stop"), (2, "Stop")], "node_id long, label string")
+    nodes = nodes.selectExpr("node_id", "'x' second_id", "7L user_id", "'2018-12-01' utctimestamp", "node_id tpos", "label")
+    edges = spark.createDataFrame([(1, "trajStep", 2), (1, "trajStep", 3)], "src long, label string, dst long")
+    # Read from files, whose size the planner goes by.
+    nodes.write.parquet(f"{tmp_path}/nodes")
+    edges.write.parquet(f"{tmp_path}/edges")
+    nodes, edges = spark.read.parquet(f"{tmp_path}/nodes"), spark.read.parquet(f"{tmp_path}/edges")
+    imported = graph_store.import_property_graph(nodes, edges)
+    stepped = graph.match_pattern(imported, {"a": graph.Node("Stop"), "b": graph.Node("Stop")}, [("a", "trajStep", "b")])
+    dangling = graph_store.dangling_edges(nodes, edges)
+    for frame in (imported.edges, stepped, dangling):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
+        assert frame.count() == 1
