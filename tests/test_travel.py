@@ -76,6 +76,9 @@ def test_companions(spark):
     stop(8, None, 0, 0)
     got = {tuple(r) for r in companions(spark.createDataFrame(rows, CHECKINS)).collect()}
     assert got == {(2, 7, 3, 2), (4, 7, 3, 1)}
+    # Meetings of a few users at a time make the same pairs.
+    few = companions(spark.createDataFrame(rows, CHECKINS), pairs_at_once=7)
+    assert sorted(tuple(r) for r in few.collect()) == sorted(got)
 
 
 def test_exchanged_coordinates_show_in_speeds(spark):
