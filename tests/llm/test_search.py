@@ -10,9 +10,10 @@ import pytest
 from stopwise.llm import search
 
 
-@pytest.mark.parametrize("at_once", [4096, 7])
-def test_equals_scoring_everything(spark, monkeypatch, at_once):
+@pytest.mark.parametrize(("at_once", "rows"), [(4096, 2048), (7, 2048), (4096, 3)])
+def test_equals_scoring_everything(spark, monkeypatch, at_once, rows):
     monkeypatch.setattr(search, "QUERIES_AT_ONCE", at_once)
+    monkeypatch.setattr(search, "MOST_ROWS", rows)
     rnd = random.Random(1)
     vocabulary = [f"w{int(rnd.expovariate(0.03))}" for _ in range(400)] + ["É"]
     texts = [" ".join(rnd.choice(vocabulary) for _ in range(rnd.randint(0, 60))) for _ in range(900)]
@@ -43,6 +44,22 @@ def test_equals_scoring_everything(spark, monkeypatch, at_once):
         assert {i for i, s in got.get(q, []) if s > -want[-1][0] + 1e-3} == {i for s, i in want if -s > -want[-1][0] + 1e-3}
 
 
+def test_tasks_return_only_their_best(spark):
+    """What a task hands on does not grow with the number of batches that it reads."""
+    docs = spark.range(0, 400, 1, 1).selectExpr("id as doc_id", "concat('a b', id % 7) as text")
+    asked = docs.limit(0).selectExpr("doc_id as query_id", "array(struct(0L as term, 1d as weight)) as terms")
+    term = int(search.term_counts([b"a"])[1][0])
+    asked = asked.union(spark.range(3).selectExpr("id", f"array(struct({term}L as term, 1d as weight))"))
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "20")
+    try:
+        found = search._search(docs, asked, 2.0, 5).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted((r.query_id, r.doc_id) for r in found) == [(q, d) for q in range(3) for d in range(5)]
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a"), (1, "a b"), (1, "a b"), (2, None)], "doc_id bigint, text string")
     queries = docs.withColumnRenamed("doc_id", "query_id")
