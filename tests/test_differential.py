@@ -98,3 +98,15 @@ def test_greatest_suffix_among_some_starts(spark):
     for r in got:
         _, values, starts = cases[r.i]
         assert [x.v for x in r.g] == max((values[s - 1 :] for s in starts), key=order)
+
+
+def test_short_pieces_cross_blocks(spark, monkeypatch):
+    """Pieces are whole wherever the blocks of positions end that runs are gathered in."""
+    stops = spark.range(1, 41).selectExpr("id", "7L as user_id", "id as tpos", "timestamp_ntz'2020-01-01 00:00:00' as ts", "if(id % 5 = 0, null, concat('c', id)) as cattype")
+    found = paths.subpaths(stops, "cattype", max_len=4)
+    monkeypatch.setattr(paths, "PIECE_BLOCK", 8)
+    name = lambda i: None if i % 5 == 0 else f"c{i}"
+    want = {(s, n, tuple(name(i) for i in range(s, s + n))) for s in range(1, 41) for n in range(1, 5) if s + n <= 41}
+    for pieces in (found, paths.subpaths(stops, "cattype", max_len=4)):
+        got = [(r.start_tpos, r.length, tuple(r.path)) for r in pieces.collect()]
+        assert len(got) == len(want) and set(got) == want
