@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stopwise.operators.sequence import blocked_scan, position_within, with_runs
+from stopwise.operators.sequence import blocked_scan, position_within, with_neighbour, with_runs
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +64,18 @@ def test_runs_are_islands(spark):
     assert sorted(r.t for r in by_dom.collect()) == [[1, 2], [4], [5, 6]]
     by_date = with_runs(df, "date", block=2).groupBy("dkey", "run").agg(F.sort_array(F.collect_list("tpos")).alias("t"))
     assert sorted(r.t for r in by_date.collect()) == [[1, 2], [4], [5], [6]]
+
+
+@pytest.mark.parametrize("block", [1, 3, 1 << 16])
+@pytest.mark.parametrize("offset", [1, -1])
+def test_neighbours_across_blocks(spark, block, offset):
+    rows = [(k, p) for k, n in [(1, 20), (2, 1), (3, 4)] for p in range(1, n + 1)] + [(None, 1), (None, 2), (4, None)]
+    df = spark.createDataFrame([(k, p, f"{k}-{p}") for k, p in rows], "k long, p long, v string")
+    found = with_neighbour(df, ["k"], "p", ["v"], offset=offset, name="n", block=block)
+    want = {(k, p, f"{k}-{p + offset}" if k and p and (k, p + offset) in rows else None) for k, p in rows}
+    got = [(r.k, r.p, r.n and r.n.v) for r in found.collect()]
+    assert len(got) == len(want) and set(got) == want
+    inner = with_neighbour(df, ["k"], "p", ["v"], offset=offset, name="n", how="inner", block=block)
+    assert {(r.k, r.p, r.n.v) for r in inner.collect()} == {w for w in want if w[2]}
+    # Rows are shuffled once, not once for each side of a join.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
