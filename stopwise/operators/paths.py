@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopwise.operators.sequence import RUN_KEY, position_within, with_runs
+from stopwise.operators.sequence import RUN_KEY, position_within, with_neighbour, with_runs
 from stopwise.schemas import HOME_STATION_AIRPORT
 
 #: Positions of a run that are gathered at once when its short pieces are cut.
@@ -248,17 +248,19 @@ def trajectory_length(log: DataFrame, position: str = "tpos") -> DataFrame:
     )
 
 
-def venue_transitions(stops: DataFrame) -> DataFrame:
+def venue_transitions(stops: DataFrame, position: str | None = None) -> DataFrame:
     """How often users move from one venue straight to another.
 
     Pairs each stop with the user's next stop by tpos (gaps allowed, across
-    days) through an equi-join on dense positions, then counts moves and
-    distinct users per (from_venue_id, to_venue_id); stops at null venues are left
-    out of the pairs they would form.
+    days), then counts moves and distinct users per (from_venue_id,
+    to_venue_id); stops at null venues are left out of the pairs they would
+    form.  ``position`` names a column that numbers each user's stops 1, 2, ...
+    in that order, if there is one.
     """
-    ranked = position_within(stops.select("user_id", "tpos", "venue_id"), ["user_id"], "tpos", "_pos")
-    nxt = ranked.select("user_id", (F.col("_pos") - 1).alias("_pos"), F.col("venue_id").alias("to_venue_id"))
-    moves = ranked.join(nxt, ["user_id", "_pos"]).where(F.col("venue_id").isNotNull() & F.col("to_venue_id").isNotNull())
+    if position is None:
+        stops, position = position_within(stops.select("user_id", "tpos", "venue_id"), ["user_id"], "tpos", "_pos"), "_pos"
+    pairs = with_neighbour(stops.select("user_id", position, "venue_id"), ["user_id"], position, ["venue_id"], name="_next", how="inner")
+    moves = pairs.select("user_id", "venue_id", F.col("_next.venue_id").alias("to_venue_id")).dropna(subset=["venue_id", "to_venue_id"])
     return moves.groupBy(F.col("venue_id").alias("from_venue_id"), "to_venue_id").agg(
         F.count(F.lit(1)).alias("moves"), F.countDistinct("user_id").alias("users")
     )
