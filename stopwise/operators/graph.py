@@ -38,7 +38,7 @@ from stopwise.schemas import (
     VENUE,
     VERTEX_COLUMNS,
 )
-from stopwise.session import checkpoint_dir, unbroadcast
+from stopwise.session import checkpoint_dir, settle, tasks_for, unbroadcast
 
 # Offsets that keep the id ranges of the three numbered kinds apart.
 KIND_OFFSET = {VENUE: 0, CATEGORIES: 1, CATEGORY: 2}
@@ -48,10 +48,15 @@ GROWING = {STOP, IS_VENUE, TRAJ_STEP, None}
 
 @dataclass
 class Graph:
-    """A property graph as two DataFrames in the ``vertices`` / ``edges`` layouts."""
+    """A property graph as two DataFrames in the ``vertices`` / ``edges`` layouts.
+
+    ``tasks`` is how many tasks share a join of vertices or edges that may be
+    many (see ``session.tasks_for``); None leaves it to Spark.
+    """
 
     vertices: DataFrame
     edges: DataFrame
+    tasks: int | None = None
 
 
 def dense_number(df: DataFrame, column: str, name: str = "n") -> DataFrame:
@@ -205,17 +210,25 @@ def materialize(graph: Graph) -> Graph:
     the graph from check-ins for each pattern vertex.
     """
     checkpoint_dir(graph.vertices.sparkSession)
-    return Graph(graph.vertices.checkpoint(eager=True), graph.edges.checkpoint(eager=True))
+    vertices, edges = graph.vertices.checkpoint(eager=True), graph.edges.checkpoint(eager=True)
+    return Graph(vertices, edges, graph.tasks or tasks_for(edges))
+
 
+def _dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``rows`` dealt out by ``keys`` over ``tasks`` tasks, so that a join on these keys is as well."""
+    return rows.repartition(tasks, *keys) if tasks else rows
 
-def _labelled(df: DataFrame, label: str | None) -> DataFrame:
-    """The vertices or edges of one label, or all; joins shuffle those that may be many."""
+
+def _labelled(df: DataFrame, label: str | None, tasks: int | None = None, key: str = "id") -> DataFrame:
+    """The vertices or edges of one label, or all, to be joined by ``key``; joins shuffle those that may be many."""
     rows = df if label is None else df.where(F.col("label") == label)
-    return unbroadcast(rows) if label in GROWING else rows
+    if label in GROWING:
+        return unbroadcast(_dealt(rows, tasks, key))
+    return _dealt(rows, tasks, key) if label == VENUE else rows
 
 
 def vertices_by_label(graph: Graph, label: str = STOP) -> DataFrame:
-    return _labelled(graph.vertices, label)
+    return _labelled(graph.vertices, label, graph.tasks)
 
 
 # ---------------------------------------------------------------- pattern matching
@@ -243,13 +256,14 @@ def match_pattern(graph: Graph, nodes: dict[str, Node], edges: Sequence[tuple[st
 
     def vertex_frame(name: str) -> DataFrame:
         spec = nodes.get(name, Node())
-        v = _labelled(graph.vertices, spec.label)
+        v = _labelled(graph.vertices, spec.label, graph.tasks)
         if spec.where is not None:
             v = v.where(spec.where)
         return v.select(F.struct(*VERTEX_COLUMNS).alias(name))
 
-    def edge_frame(label: str | None, i: int) -> DataFrame:
-        return _labelled(graph.edges, label).select(F.col("src").alias(f"_s{i}"), F.col("dst").alias(f"_d{i}"))
+    def edge_frame(label: str | None, i: int, key: str) -> DataFrame:
+        e = _labelled(graph.edges, label, graph.tasks, key)
+        return e.select(F.col("src").alias(f"_s{i}"), F.col("dst").alias(f"_d{i}"))
 
     if not edges:
         if len(nodes) != 1:
@@ -259,7 +273,7 @@ def match_pattern(graph: Graph, nodes: dict[str, Node], edges: Sequence[tuple[st
     result = vertex_frame(first_src)
     bound = {first_src}
     for i, (src, label, dst) in enumerate(edges):
-        e = edge_frame(label, i)
+        e = edge_frame(label, i, "src" if src in bound else "dst")
         if src in bound and dst in bound:
             result = result.join(e, (F.col(f"{src}.id") == F.col(f"_s{i}")) & (F.col(f"{dst}.id") == F.col(f"_d{i}")))
         elif src in bound:
@@ -294,26 +308,25 @@ def motif_sequence_starts(graph: Graph, pattern: Sequence[str] = HOME_STATION_AI
 
     The pattern is the chain s1 -trajStep-> s2 -trajStep-> ... where each
     stop reaches a Category named as given through isVenue, hasCategory and
-    subCategoryOf.  Each stop's cattypes are resolved once by that
-    three-hop match; the stops typed as some pattern step are then linked
-    along trajStep edges step by step, so every join works on a filtered
-    set.  A stop with several cattypes matches if any fits.  Returns
-    (user_id, starts) with the distinct tpos of matching first stops,
-    ascending.
+    subCategoryOf.  Stops of the named cattypes are found once and stored,
+    and so are the steps that lead from one cattype of the pattern to the
+    next; only these are then linked step by step.  A stop with several
+    cattypes matches if any fits.  Returns (user_id, starts) with the
+    distinct tpos of matching first stops, ascending.
     """
     pattern = list(pattern)
-    typed = stop_cattypes(graph).where(F.col("cattype").isin(sorted(set(pattern))))
-    stops = vertices_by_label(graph).select("id", "user_id", "tpos")
-    steps = _labelled(graph.edges, TRAJ_STEP).select("src", "dst")
-
-    def typed_as(i: int) -> DataFrame:
-        return typed.where(F.col("cattype") == pattern[i]).select(F.col("id").alias(f"_s{i}")).distinct()
-
-    chain = typed_as(0).withColumn("_head", F.col("_s0"))
-    for i in range(1, len(pattern)):
-        linked = chain.join(steps, F.col(f"_s{i - 1}") == F.col("src")).select("_head", F.col("dst").alias(f"_s{i}"))
-        chain = linked.join(typed_as(i), f"_s{i}").select("_head", f"_s{i}")
-    heads = chain.select("_head").distinct().join(stops, F.col("_head") == F.col("id"))
+    typed = settle(stop_cattypes(graph, pattern))
+    end = lambda key, name: unbroadcast(_dealt(typed.select(F.col("id").alias(key), F.col("cattype").alias(name)), graph.tasks, key))
+    steps = _labelled(graph.edges, TRAJ_STEP, graph.tasks, "src").select("src", "dst")
+    wanted = [F.struct(F.lit(a).alias("_from"), F.lit(b).alias("_to")) for a, b in zip(pattern, pattern[1:])]
+    chain = typed.where(F.col("cattype") == pattern[0]).select(F.col("id").alias("_head"), F.col("id").alias("_at"))
+    if wanted:
+        steps = steps.join(end("src", "_from"), "src").join(end("dst", "_to"), "dst")
+        steps = settle(steps.where(F.struct("_from", "_to").isin(wanted)))
+    for a, b in zip(pattern, pattern[1:]):
+        step = steps.where((F.col("_from") == a) & (F.col("_to") == b)).select(F.col("src").alias("_at"), "dst")
+        chain = chain.join(unbroadcast(_dealt(step, graph.tasks, "_at")), "_at").select("_head", F.col("dst").alias("_at"))
+    heads = chain.select("_head").distinct().join(vertices_by_label(graph).select("id", "user_id", "tpos"), F.col("_head") == F.col("id"))
     return heads.groupBy("user_id").agg(F.sort_array(F.collect_set("tpos")).alias("starts"))
 
 
@@ -334,11 +347,17 @@ def motif_cattype_visits(graph: Graph, cattype: str = "Airport") -> DataFrame:
     return paths.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("visits"))
 
 
-def stop_cattypes(graph: Graph) -> DataFrame:
-    """Distinct (stop id, cattype name) over Stop -isVenue-> Venue -hasCategory-> Categories -subCategoryOf-> Category."""
-    nodes = {"s": Node(STOP), "v": Node(VENUE), "c": Node(CATEGORIES), "k": Node(CATEGORY)}
-    edges = [("s", IS_VENUE, "v"), ("v", HAS_CATEGORY, "c"), ("c", SUB_CATEGORY_OF, "k")]
-    return match_pattern(graph, nodes, edges).select(F.col("s.id").alias("id"), F.col("k.name").alias("cattype")).distinct()
+def stop_cattypes(graph: Graph, cattypes: Sequence[str]) -> DataFrame:
+    """Distinct (stop id, cattype name) over Stop -isVenue-> Venue -hasCategory-> Categories -subCategoryOf-> Category.
+
+    Only the named cattypes are followed, from the Category end, so that the
+    many stops are joined with venues once and not carried up to the cattypes.
+    """
+    nodes = {"v": Node(VENUE), "c": Node(CATEGORIES), "k": Node(CATEGORY, F.col("name").isin(sorted(set(cattypes))))}
+    found = match_pattern(graph, nodes, [("c", SUB_CATEGORY_OF, "k"), ("v", HAS_CATEGORY, "c")])
+    venues = found.select(F.col("v.id").alias("dst"), F.col("k.name").alias("cattype")).distinct()
+    visits = _labelled(graph.edges, IS_VENUE, graph.tasks, "dst").select("src", "dst").join(venues, "dst")
+    return visits.join(vertices_by_label(graph).select("id"), F.col("src") == F.col("id")).select("id", "cattype").distinct()
 
 
 def graph_same_day_pairs(graph: Graph, origin: str = "Home", destination: str = "Airport") -> DataFrame:
@@ -346,7 +365,7 @@ def graph_same_day_pairs(graph: Graph, origin: str = "Home", destination: str =
     stops = vertices_by_label(graph).where(
         F.col("user_id").isNotNull() & F.col("day").isNotNull() & F.col("tpos").isNotNull()
     ).select("id", "user_id", "day", "tpos")
-    typed = stops.join(stop_cattypes(graph), "id")
+    typed = stops.join(stop_cattypes(graph, [origin, destination]), "id")
     a = typed.where(F.col("cattype") == origin).select("user_id", "day", F.col("tpos").alias("start_tpos")).distinct()
     b = typed.where(F.col("cattype") == destination).select("user_id", "day", F.col("tpos").alias("end_tpos")).distinct()
     pairs = a.join(b, ["user_id", "day"]).where(F.col("end_tpos") > F.col("start_tpos"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stopwise.operators.graph import Graph
 from stopwise.schemas import CATEGORIES, CATEGORY, EDGES, STOP, VENUE, VERTICES
-from stopwise.session import unbroadcast
+from stopwise.session import tasks_for, unbroadcast
 
 # Label spellings normalised on import: some exports name venue vertices "Venues".
 LABEL_ALIASES = {"Venues": VENUE}
@@ -61,9 +61,10 @@ def import_vertices(nodes: DataFrame) -> DataFrame:
     )
 
 
-def import_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Distinct exported relationships whose two ends are both vertices."""
-    ids = unbroadcast(vertices.select("id"))
+def import_edges(edges: DataFrame, vertices: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Distinct exported relationships whose two ends are both vertices, looked up in ``tasks`` tasks."""
+    ids = vertices.select("id")
+    ids = unbroadcast(ids.repartition(tasks, "id") if tasks else ids)
     distinct = edges.select(
         F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst"), F.col("label")
     ).distinct()
@@ -73,8 +74,8 @@ def import_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def import_property_graph(nodes: DataFrame, edges: DataFrame) -> Graph:
-    vertices = import_vertices(nodes)
-    return Graph(vertices, import_edges(edges, vertices))
+    vertices, tasks = import_vertices(nodes), tasks_for(edges)
+    return Graph(vertices, import_edges(edges, vertices, tasks), tasks)
 
 
 def dangling_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -57,3 +57,14 @@ def test_ids_of_growing_tables_are_not_broadcast(spark, tmp_path):
     for frame in (imported.edges, stepped, dangling):
         assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
         assert frame.count() == 1
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_stops_of_a_pattern_are_not_broadcast(spark):
+    g = graph.build_graph(checkins_df(spark), venues_df(spark))
+    found = graph.motif_sequence_starts(g)
+    assert found.count() > 0
+    assert "Broadcast" not in plan_of(found)
