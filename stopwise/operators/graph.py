@@ -214,7 +214,7 @@ def materialize(graph: Graph) -> Graph:
     return Graph(vertices, edges, graph.tasks or tasks_for(edges))
 
 
-def _dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     """``rows`` dealt out by ``keys`` over ``tasks`` tasks, so that a join on these keys is as well."""
     return rows.repartition(tasks, *keys) if tasks else rows
 
@@ -223,8 +223,8 @@ def _labelled(df: DataFrame, label: str | None, tasks: int | None = None, key: s
     """The vertices or edges of one label, or all, to be joined by ``key``; joins shuffle those that may be many."""
     rows = df if label is None else df.where(F.col("label") == label)
     if label in GROWING:
-        return unbroadcast(_dealt(rows, tasks, key))
-    return _dealt(rows, tasks, key) if label == VENUE else rows
+        return unbroadcast(dealt(rows, tasks, key))
+    return dealt(rows, tasks, key) if label == VENUE else rows
 
 
 def vertices_by_label(graph: Graph, label: str = STOP) -> DataFrame:
@@ -316,7 +316,7 @@ def motif_sequence_starts(graph: Graph, pattern: Sequence[str] = HOME_STATION_AI
     """
     pattern = list(pattern)
     typed = settle(stop_cattypes(graph, pattern))
-    end = lambda key, name: unbroadcast(_dealt(typed.select(F.col("id").alias(key), F.col("cattype").alias(name)), graph.tasks, key))
+    end = lambda key, name: unbroadcast(dealt(typed.select(F.col("id").alias(key), F.col("cattype").alias(name)), graph.tasks, key))
     steps = _labelled(graph.edges, TRAJ_STEP, graph.tasks, "src").select("src", "dst")
     wanted = [F.struct(F.lit(a).alias("_from"), F.lit(b).alias("_to")) for a, b in zip(pattern, pattern[1:])]
     chain = typed.where(F.col("cattype") == pattern[0]).select(F.col("id").alias("_head"), F.col("id").alias("_at"))
@@ -325,7 +325,7 @@ def motif_sequence_starts(graph: Graph, pattern: Sequence[str] = HOME_STATION_AI
         steps = settle(steps.where(F.struct("_from", "_to").isin(wanted)))
     for a, b in zip(pattern, pattern[1:]):
         step = steps.where((F.col("_from") == a) & (F.col("_to") == b)).select(F.col("src").alias("_at"), "dst")
-        chain = chain.join(unbroadcast(_dealt(step, graph.tasks, "_at")), "_at").select("_head", F.col("dst").alias("_at"))
+        chain = chain.join(unbroadcast(dealt(step, graph.tasks, "_at")), "_at").select("_head", F.col("dst").alias("_at"))
     heads = chain.select("_head").distinct().join(vertices_by_label(graph).select("id", "user_id", "tpos"), F.col("_head") == F.col("id"))
     return heads.groupBy("user_id").agg(F.sort_array(F.collect_set("tpos")).alias("starts"))
 
@@ -381,16 +381,17 @@ def graph_daily_round_trips(graph: Graph) -> DataFrame:
         F.col("s.id").alias("id"), F.col("s.user_id").alias("user_id"), F.col("s.day").alias("day"),
         F.col("s.tpos").alias("tpos"), F.col("v.name").alias("venue"),
     ).where(F.col("user_id").isNotNull() & F.col("day").isNotNull() & F.col("tpos").isNotNull())
-    bounds = linked.groupBy("user_id", "day").agg(F.min("tpos").alias("_lo"), F.max("tpos").alias("_hi"))
-    a = linked.join(bounds, ["user_id", "day"]).where(F.col("tpos") == F.col("_lo")).select(
-        "user_id", "day", "venue", F.col("id").alias("from_id")
+    day = Window.partitionBy("user_id", "day")
+    first, last = F.col("tpos") == F.col("_lo"), F.col("tpos") == F.col("_hi")
+    ends = (
+        dealt(linked, graph.tasks, "user_id", "day")
+        .withColumns({"_lo": F.min("tpos").over(day), "_hi": F.max("tpos").over(day)})
+        .where((first | last) & F.col("venue").isNotNull())
+        .groupBy("user_id", "day", "venue")
+        .agg(F.collect_set(F.when(first, F.col("id"))).alias("_from"), F.collect_set(F.when(last, F.col("id"))).alias("_to"))
     )
-    b = linked.join(bounds, ["user_id", "day"]).where(F.col("tpos") == F.col("_hi")).select(
-        "user_id", "day", "venue", F.col("id").alias("to_id")
-    )
-    return a.join(b, ["user_id", "day", "venue"]).where(F.col("from_id") != F.col("to_id")).select(
-        "from_id", "to_id"
-    ).distinct()
+    pairs = ends.select(F.explode("_from").alias("from_id"), "_to").select("from_id", F.explode("_to").alias("to_id"))
+    return pairs.where(F.col("from_id") != F.col("to_id")).distinct()
 
 
 def graph_longest_day_span(vertices: DataFrame) -> DataFrame:

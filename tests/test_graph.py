@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from fixture_data import checkins_df, venues_df
 from pyspark.sql import functions as F
 
 from stopwise.operators import graph
+from stopwise.schemas import EDGES, VERTICES
 from stopwise.sources import graph_store
 
 
@@ -68,3 +72,14 @@ def test_stops_of_a_pattern_are_not_broadcast(spark):
     found = graph.motif_sequence_starts(g)
     assert found.count() > 0
     assert "Broadcast" not in plan_of(found)
+
+
+def test_round_trips_are_shared_by_the_tasks_of_the_graph(spark):
+    stop = lambda i, tpos: (i, None, 1, dt.date(2020, 1, 1), tpos, "Stop")
+    # Two stops share the first position, and the last stop is at a venue without a name as well.
+    vertices = [stop(1, 1), stop(2, 1), stop(3, 2), stop(4, 3), (9, "v", None, None, None, "Venue"), (8, None, None, None, None, "Venue")]
+    edges = [(i, 9, "isVenue") for i in (1, 2, 3, 4)] + [(4, 8, "isVenue"), (1, 8, "isVenue")]
+    g = graph.Graph(spark.createDataFrame(vertices, VERTICES), spark.createDataFrame(edges, EDGES), tasks=5)
+    found = graph.graph_daily_round_trips(g)
+    assert sorted(map(tuple, found.collect())) == [(1, 4), (2, 4)]
+    assert re.search(r"hashpartitioning\(user_id#\d+L?, day#\d+, 5\)", plan_of(found))
