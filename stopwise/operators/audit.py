@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.operators.graph import Graph
+from stopwise.operators.graph import Graph, dealt
 from stopwise.schemas import CATEGORIES, CATEGORY, HAS_CATEGORY, IS_VENUE, STOP, SUB_CATEGORY_OF, TRAJ_STEP, VENUE
 
 
@@ -30,14 +30,14 @@ def model_violations(graph: Graph) -> DataFrame:
     leaves them.
     """
     ends = graph.vertices.select("id", "label", "user_id", "tpos")
-    source = ends.select(F.col("id").alias("src"), F.struct("label", "user_id", "tpos").alias("a"))
-    target = ends.select(F.col("id").alias("dst"), F.struct("label", "user_id", "tpos").alias("b"))
+    source = dealt(ends.select(F.col("id").alias("src"), F.struct("label", "user_id", "tpos").alias("a")), graph.tasks, "src")
+    target = dealt(ends.select(F.col("id").alias("dst"), F.struct("label", "user_id", "tpos").alias("b")), graph.tasks, "dst")
     typed = graph.edges.withColumnRenamed("label", "type").join(source, "src").join(target, "dst")
 
     at_venue = (F.col("type") == IS_VENUE) & (F.col("b.label") == VENUE)
     step = (F.col("type") == TRAJ_STEP) & (F.col("b.label") == STOP)
     leaving = (
-        typed.where((F.col("a.label") == STOP) & (at_venue | step))
+        dealt(typed.where((F.col("a.label") == STOP) & (at_venue | step)), graph.tasks, "src")
         .groupBy(F.col("src").alias("id"))
         .agg(
             F.count_if(at_venue).alias("venues"),
